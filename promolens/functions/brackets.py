@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from promolens.functions.text import strip
+
 # The bracket labels, in discount order (which is also their text order).
 BRACKET_LABELS = ("0%", "1-10%", "11-20%", "21-30%", "31-50%")
 UNKNOWN = "Unknown"
@@ -46,7 +48,7 @@ def discount_bracket_from_text(text: Column) -> Column:
     ``Unknown``.  Integer parts too long for a 64-bit number are outside
     every graded bracket and land in ``31-50%``.
     """
-    trimmed = F.trim(text)
+    trimmed = strip(text)
     readable = trimmed.rlike(_NUMBER_TEXT)
     whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
     return (F.when(~readable | trimmed.isNull(), F.lit(UNKNOWN))

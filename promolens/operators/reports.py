@@ -82,12 +82,14 @@ def rounded_bracket_metrics(purchases: DataFrame) -> DataFrame:
     return round_doubles(bracket_metrics(purchases), 2)
 
 
-def kpis_from_totals(totals: DataFrame) -> DataFrame:
+def kpis_from_totals(totals: DataFrame, positive_guard: bool = True) -> DataFrame:
     """Headline KPIs from additive totals (global or per bracket).
 
     orders = rows; gmv = sum of final prices (0 when none); aov = mean final
     price; avg_discount_pct = 100 x (1 - sum final / sum original), a
-    price-weighted discount that is 0 unless the original sum is positive.
+    price-weighted discount that is 0 unless the original sum is positive
+    (with ``positive_guard=False``: unless it is non-zero, the database
+    dashboard's rule).
     """
     t = totals.agg(F.sum("rows").alias("rows"), F.sum("gmv").alias("gmv"),
                    F.sum("final_prices").alias("final_prices"), F.sum("original").alias("original"))
@@ -96,7 +98,7 @@ def kpis_from_totals(totals: DataFrame) -> DataFrame:
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("orders"),
         sf.alias("gmv"),
         ratio(F.col("gmv"), F.col("final_prices")).alias("aov"),
-        F.when(F.col("original") > 0,
+        F.when((F.col("original") > 0) if positive_guard else (F.col("original") != 0),
                F.lit(100.0) * (F.lit(1.0) - sf.cast("double") / F.col("original").cast("double")))
         .otherwise(F.lit(0.0)).alias("avg_discount_pct"))
 

@@ -92,3 +92,11 @@ class Dataset:
         if self.exposures is not None:
             out["exposures"] = self.exposures
         return out
+
+
+# Filtered orders as exported from the dashboard: the nine order columns,
+# then the lenient bracket and the discount amount.
+EXPORTED_ORDERS = T.StructType(
+    PURCHASES.fields
+    + [T.StructField("discount_bracket", T.StringType()),
+       T.StructField("discount_amount", T.DecimalType(13, 2))])
