@@ -249,3 +249,40 @@ def campaign_ids_from_campaigns(campaigns: DataFrame) -> DataFrame:
 def campaign_ids_from_orders(purchases: DataFrame) -> DataFrame:
     """Campaign choices of the database dashboard: ids seen on orders."""
     return distinct_values(purchases, "campaign_id")
+
+
+def bracket_and_campaign_totals(purchases: DataFrame) -> DataFrame:
+    """Totals for ``bracket_metrics`` and ``campaign_metrics`` from one scan.
+
+    A grouping-sets aggregation computes both groupings in a single pass
+    and a single shuffle of partial aggregates; the two reports are then
+    cut from its small result by grouping id.  The caller may cache that
+    result (a few rows per bracket and campaign) before writing both.
+    """
+    grouped = (purchases
+               .select(discount_bracket(F.col("discount_percent")).alias("discount_bracket"),
+                       "campaign_id", "final_price", "original_price", "discount_percent")
+               .groupingSets([["discount_bracket"], ["campaign_id"]], "discount_bracket", "campaign_id")
+               .agg(F.grouping_id().alias("_set"),
+                    F.count(F.lit(1)).alias("rows"),
+                    F.sum("final_price").alias("gmv"),
+                    F.sum("original_price").alias("original"),
+                    F.sum(discount_amount(F.col("original_price"), F.col("final_price")))
+                    .alias("discount_cost"),
+                    F.avg("discount_percent").alias("avg_discount_pct")))
+    return grouped
+
+
+def split_bracket_and_campaign(grouped: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the two reports out of ``bracket_and_campaign_totals``' result.
+
+    Grouping id 1 marks the bracket grouping (campaign aggregated away) and
+    2 the campaign grouping.
+    """
+    brackets = metrics_from_totals(grouped.where(F.col("_set") == 1), "rows")
+    per_campaign = grouped.where(F.col("_set") == 2).select(
+        "campaign_id", F.col("rows").alias("orders"), "gmv", "avg_discount_pct")
+    types = campaigns.select("campaign_id", "campaign_type")
+    by_campaign = (lookup_join(per_campaign, types, "campaign_id", "left")
+                   .select("campaign_id", "campaign_type", "orders", "gmv", "avg_discount_pct"))
+    return brackets, by_campaign
