@@ -33,28 +33,32 @@ def _date_sql(col: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} AS DATE) END"
 
 
-_PARSED_FEED = f"""
-SELECT {_whole_sql('order_id', 'BIGINT')} AS order_id,
-       {_whole_sql('customer_id', 'BIGINT')} AS customer_id,
-       {_whole_sql('product_id', 'BIGINT')} AS product_id,
-       {_date_sql('order_date')} AS order_date,
-       {_strip_sql('category')} AS category,
-       {_decimal_sql('original_price')} AS original_price,
-       {_whole_sql('discount_percent', 'INTEGER')} AS discount_percent,
-       {_decimal_sql('final_price')} AS final_price,
-       {_whole_sql('campaign_id', 'INTEGER')} AS campaign_id,
-       source_file, ingested_at
-FROM purchase_feed"""
+_PARSED_COLUMNS = f"""
+       {_whole_sql('order_id', 'BIGINT')} AS p_order_id,
+       {_whole_sql('customer_id', 'BIGINT')} AS p_customer_id,
+       {_whole_sql('product_id', 'BIGINT')} AS p_product_id,
+       {_date_sql('order_date')} AS p_order_date,
+       {_strip_sql('category')} AS p_category,
+       {_decimal_sql('original_price')} AS p_original_price,
+       {_whole_sql('discount_percent', 'INTEGER')} AS p_discount_percent,
+       {_decimal_sql('final_price')} AS p_final_price,
+       {_whole_sql('campaign_id', 'INTEGER')} AS p_campaign_id"""
+
+_PARSED_FEED = f"SELECT *, {_PARSED_COLUMNS} FROM purchase_feed"
 
 INGEST_PURCHASE_FEED_SQL = f"""
-SELECT * FROM ({_PARSED_FEED}) p WHERE order_id IS NOT NULL AND order_date IS NOT NULL"""
+SELECT p_order_id AS order_id, p_customer_id AS customer_id, p_product_id AS product_id,
+       p_order_date AS order_date, p_category AS category, p_original_price AS original_price,
+       p_discount_percent AS discount_percent, p_final_price AS final_price,
+       p_campaign_id AS campaign_id, source_file, ingested_at
+FROM ({_PARSED_FEED}) p WHERE p_order_id IS NOT NULL AND p_order_date IS NOT NULL"""
 
 QUARANTINED_FEED_LINES_SQL = f"""
-SELECT f.*, CASE WHEN p.order_id IS NULL THEN 'unreadable_order_id'
-                 ELSE 'unreadable_order_date' END AS reason
-FROM (SELECT *, row_number() OVER () AS line FROM purchase_feed) f
-JOIN (SELECT *, row_number() OVER () AS line FROM ({_PARSED_FEED}) q) p USING (line)
-WHERE p.order_id IS NULL OR p.order_date IS NULL"""
+SELECT order_id, customer_id, product_id, order_date, category, original_price, discount_percent,
+       final_price, campaign_id, source_file, ingested_at,
+       CASE WHEN p_order_id IS NULL THEN 'unreadable_order_id' ELSE 'unreadable_order_date' END
+         AS reason
+FROM ({_PARSED_FEED}) p WHERE p_order_id IS NULL OR p_order_date IS NULL"""
 
 _DISCOUNT_TEXT = _strip_sql("discount_percent")
 
