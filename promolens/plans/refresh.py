@@ -21,6 +21,7 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promolens.schema import SCHEMAS, Dataset, conform
 from promolens.session import build_session, run_dir
@@ -62,11 +63,11 @@ def read_current(spark: SparkSession, target: str, table: str) -> DataFrame:
     if slot is None:
         raise FileNotFoundError(f"{table} has never been refreshed under {target}")
     df = spark.read.parquet(slot_path(target, table, slot))
-    typed = conform(df, SCHEMAS[table])
     if ORDER_MONTH in df.columns:
         # Keep the month folder column so date filters prune whole months.
-        typed = typed.withColumn(ORDER_MONTH, df[ORDER_MONTH].cast("string"))
-    return typed
+        schema = T.StructType(SCHEMAS[table].fields + [T.StructField(ORDER_MONTH, T.StringType())])
+        return conform(df, schema)
+    return conform(df, SCHEMAS[table])
 
 
 def write_clustered(data: Dataset, target_of) -> None:

@@ -36,8 +36,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
 
 
+# Stand-in the parser gives a quoted empty field (``""``), so that empty
+# text and null (an unquoted empty field) stay apart on the way back in.
+_EMPTY_TEXT = "\u0000"
+
+
 def _convert(column: str, data_type: T.DataType):
-    text = F.col(column)
+    raw = F.col(column)
+    text = F.when(raw == F.lit(_EMPTY_TEXT), F.lit("")).otherwise(raw)
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         return whole_number(text, data_type.simpleString())
     if isinstance(data_type, T.StringType):
@@ -54,7 +60,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     fraction; other values that do not parse become null; a declared column
     the file lacks is null.
     """
-    raw = spark.read.options(**_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = (spark.read.options(**_OPTIONS).option("inferSchema", "false")
+           .option("emptyValue", _EMPTY_TEXT).csv(path))
     have = {c.lower(): c for c in raw.columns}
     cols = []
     for f in schema.fields:

@@ -40,11 +40,11 @@ def read_warehouse(spark: SparkSession, project: str, dataset: str, table: str,
 
 def save_dataset(spark: SparkSession, data: Dataset, project: str, dataset: str,
                  names: Mapping[str, str] | None = None, location: str | None = None) -> dict[str, str]:
-    """Save the three tables under ``project.dataset``, replacing existing
-    tables; ``names`` overrides the table names.  Returns the names used."""
+    """Save the three tables under ``project.dataset`` as managed tables,
+    replacing existing ones; ``names`` overrides the table names and
+    ``location`` places a newly created dataset.  Returns the names used."""
     names = {**{t: t for t in data.tables()}, **dict(names or {})}
     ensure_dataset(spark, project, dataset, location)
     for kind, df in data.tables().items():
-        path = f"{location.rstrip('/')}/{names[kind]}" if location else None
-        save_table(df, qualified(project, dataset, names[kind]), path)
+        save_table(df, qualified(project, dataset, names[kind]))
     return names
