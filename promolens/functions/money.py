@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,16 @@ def half_up_2(num: Column, den: Column) -> Column:
     bottom = F.lit(2) * d
     hundredths = ((top - F.pmod(top, bottom)) / bottom).cast("bigint")
     return F.when(d > 0, F.signum(n) * hundredths.cast("double") / F.lit(100.0))
+
+
+def money_sum(amount: Column, result_type: str = "decimal(22,2)") -> Column:
+    """Exact sum of a cent-precision amount, as ``result_type``.
+
+    Spark sums a ``DECIMAL(12,2)`` into a ``DECIMAL(22,2)`` buffer, which is
+    too wide for a 64-bit value and so is added with arbitrary-precision
+    arithmetic row by row.  Counting whole cents in a 64-bit integer gives
+    the same exact total at integer speed; ANSI mode turns an overflow
+    (beyond 9.2e16 rupees) into an error rather than a wrong total.
+    """
+    cents = (amount * F.lit(100).cast("decimal(3,0)")).cast("bigint")
+    return (F.sum(cents).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(result_type)

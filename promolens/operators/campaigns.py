@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.functions.money import money_sum
 from promolens.operators.joins import lookup_join
 from promolens.schema import PURCHASE_COLUMNS
 
@@ -57,10 +58,10 @@ def attributed_campaign_metrics(purchases: DataFrame, campaigns: DataFrame) -> D
     per_campaign = (attribute_campaigns(purchases, campaigns)
                     .groupBy(F.col("attributed_campaign_id").alias("campaign_id"))
                     .agg(F.count(F.lit(1)).alias("orders"),
-                         F.sum("final_price").alias("gmv"),
+                         money_sum(F.col("final_price")).alias("gmv"),
                          F.avg("discount_percent").alias("avg_discount_pct")))
     types = campaigns.select("campaign_id", "campaign_type")
-    return (lookup_join(per_campaign, types, "campaign_id", "left")
+    return (per_campaign.join(types, "campaign_id", "left")
             .select("campaign_id", "campaign_type", "orders", "gmv", "avg_discount_pct"))
 
 

@@ -17,7 +17,6 @@ from promolens.functions.brackets import BRACKET_BOUNDS, BRACKET_LABELS
 from promolens.functions.money import ratio
 from promolens.functions.stats import two_proportion_ztest, two_sided_p
 from promolens.operators.filters import filter_exposures
-from promolens.operators.joins import lookup_join
 
 ZTEST_COLUMNS = ["bracket_a", "bracket_b", "impressions_a", "conversions_a", "impressions_b",
                  "conversions_b", "cr_a", "cr_b", "p_pool", "se", "z"]
@@ -132,7 +131,7 @@ def ab_all_pairs(exposures: DataFrame, alpha: float = 0.05) -> DataFrame:
                               F.col("n").alias("impressions_a"), F.col("x").alias("conversions_a"))
     right = per_variant.select(F.col("discount_bracket").alias("bracket_b"),
                                F.col("n").alias("impressions_b"), F.col("x").alias("conversions_b"))
-    pairs = lookup_join(left, right, F.col("bracket_a") != F.col("bracket_b"), "inner")
+    pairs = left.join(right, F.col("bracket_a") != F.col("bracket_b"), "inner")
     return _with_significance(_with_ztest(pairs, ["bracket_a", "bracket_b"]), alpha)
 
 
@@ -171,7 +170,7 @@ def exposure_count_violations(exposures: DataFrame, campaigns: DataFrame) -> Dat
                          .alias("conversions_above_impressions"),
                          flag(br.isNull() | ~br.isin(list(BRACKET_LABELS))).alias("unknown_bracket")))
     known = campaigns.select("campaign_id").distinct().withColumn("_known", F.lit(True))
-    flagged = lookup_join(per_campaign, known, "campaign_id", "left")
+    flagged = per_campaign.join(known, "campaign_id", "left")
     totals = flagged.agg(
         *[F.coalesce(F.sum(r), F.lit(0)).cast("bigint").alias(r) for r in VIOLATION_RULES[:-1]],
         F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("rows"))), F.lit(0))

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from promolens.functions.brackets import discount_bracket, discount_bracket_lenient
 from promolens.functions.display import round_doubles
-from promolens.functions.money import discount_amount, half_up_2, ratio
+from promolens.functions.money import discount_amount, half_up_2, money_sum, ratio
 from promolens.operators.filters import filter_discount
-from promolens.operators.joins import lookup_join
 
 GMV_TYPE = "decimal(22,2)"
 
@@ -43,10 +42,10 @@ def bracket_totals(purchases: DataFrame, bracket: Callable[[Column], Column] = d
             .groupBy(bracket(F.col("discount_percent")).alias("discount_bracket"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("order_id").alias("order_ids"),
-                 F.sum("final_price").alias("gmv"),
+                 money_sum(F.col("final_price")).alias("gmv"),
                  F.count("final_price").alias("final_prices"),
-                 F.sum("original_price").alias("original"),
-                 F.sum(discount_amount(F.col("original_price"), F.col("final_price")))
+                 money_sum(F.col("original_price")).alias("original"),
+                 money_sum(discount_amount(F.col("original_price"), F.col("final_price")), "decimal(23,2)")
                  .alias("discount_cost")))
 
 
@@ -106,9 +105,9 @@ def kpis_from_totals(totals: DataFrame, positive_guard: bool = True) -> DataFram
 def kpis(purchases: DataFrame) -> DataFrame:
     """Headline KPIs over all rows (one row, also for empty input)."""
     totals = purchases.agg(F.count(F.lit(1)).alias("rows"),
-                           F.sum("final_price").alias("gmv"),
+                           money_sum(F.col("final_price")).alias("gmv"),
                            F.count("final_price").alias("final_prices"),
-                           F.sum("original_price").alias("original"))
+                           money_sum(F.col("original_price")).alias("original"))
     return kpis_from_totals(totals)
 
 
@@ -116,7 +115,7 @@ def bracket_summary(purchases: DataFrame) -> DataFrame:
     """Orders, GMV and average order value per bracket, in label order."""
     return (purchases
             .groupBy(discount_bracket(F.col("discount_percent")).alias("discount_bracket"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_price").alias("gmv"),
+            .agg(F.count(F.lit(1)).alias("orders"), money_sum(F.col("final_price")).alias("gmv"),
                  F.count("final_price").alias("_n"))
             .select("discount_bracket", "orders", "gmv", ratio(F.col("gmv"), F.col("_n")).alias("aov"))
             .orderBy("discount_bracket"))
@@ -129,8 +128,8 @@ def bracket_roi(purchases: DataFrame) -> DataFrame:
     agg = (purchases
            .groupBy(discount_bracket(F.col("discount_percent")).alias("bracket"))
            .agg(F.count(F.lit(1)).alias("orders"),
-                F.sum("final_price").alias("_sf"), F.count("final_price").alias("_nf"),
-                F.sum(amount).alias("_sd"), F.count(amount).alias("_nd")))
+                money_sum(F.col("final_price")).alias("_sf"), F.count("final_price").alias("_nf"),
+                money_sum(amount, "decimal(23,2)").alias("_sd"), F.count(amount).alias("_nd")))
     gpo = ratio(F.col("_sf"), F.col("_nf"))
     dpo = ratio(F.col("_sd"), F.col("_nd"))
     return (agg.select("bracket", "orders", gpo.alias("gmv_per_order"), dpo.alias("discount_per_order"))
@@ -172,14 +171,16 @@ def campaign_metrics(purchases: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Orders are aggregated by campaign id first (partial aggregation absorbs
     the large null group), and only the small result meets the campaigns
-    table.
+    table.  The aggregate is already hash-partitioned by campaign id, so the
+    join moves only the campaigns rows (or broadcasts them when the planner
+    sees they are small).
     """
     per_campaign = (purchases.groupBy("campaign_id")
                     .agg(F.count(F.lit(1)).alias("orders"),
-                         F.sum("final_price").alias("gmv"),
+                         money_sum(F.col("final_price")).alias("gmv"),
                          F.avg("discount_percent").alias("avg_discount_pct")))
     types = campaigns.select("campaign_id", "campaign_type")
-    return (lookup_join(per_campaign, types, "campaign_id", "left")
+    return (per_campaign.join(types, "campaign_id", "left")
             .select("campaign_id", "campaign_type", "orders", "gmv", "avg_discount_pct"))
 
 
@@ -190,11 +191,11 @@ def campaign_revenue(campaigns: DataFrame, purchases: DataFrame) -> DataFrame:
     per_campaign = (purchases.where(F.col("campaign_id").isNotNull())
                     .groupBy("campaign_id")
                     .agg(F.count("order_id").alias("orders"),
-                         F.sum("final_price").alias("gmv"),
+                         money_sum(F.col("final_price")).alias("gmv"),
                          F.sum("discount_percent").alias("_sum_pct"),
                          F.count("discount_percent").alias("_n_pct")))
     base = campaigns.select("campaign_id", "campaign_type", "start_date", "end_date")
-    return (lookup_join(base, per_campaign, "campaign_id", "left")
+    return (base.join(per_campaign, "campaign_id", "left")
             .select("campaign_id", "campaign_type", "start_date", "end_date",
                     F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
                     "gmv",
@@ -206,7 +207,7 @@ def campaign_gmv(purchases: DataFrame) -> DataFrame:
     """GMV and orders per campaign id as stored on orders (null included),
     without looking campaigns up; GMV descending."""
     return (purchases.groupBy("campaign_id")
-            .agg(F.sum("final_price").alias("gmv"), F.count(F.lit(1)).alias("orders"))
+            .agg(money_sum(F.col("final_price")).alias("gmv"), F.count(F.lit(1)).alias("orders"))
             .orderBy(F.col("gmv").desc_nulls_last(), "campaign_id"))
 
 
@@ -215,7 +216,7 @@ def category_gmv(purchases: DataFrame, low: int = 11, high: int = 20) -> DataFra
     ``[low, high]``; every category, GMV descending."""
     return (filter_discount(purchases, low, high)
             .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_price").alias("gmv"))
+            .agg(F.count(F.lit(1)).alias("orders"), money_sum(F.col("final_price")).alias("gmv"))
             .orderBy(F.col("gmv").desc_nulls_last(), "category"))
 
 
@@ -265,9 +266,9 @@ def bracket_and_campaign_totals(purchases: DataFrame) -> DataFrame:
                .groupingSets([["discount_bracket"], ["campaign_id"]], "discount_bracket", "campaign_id")
                .agg(F.grouping_id().alias("_set"),
                     F.count(F.lit(1)).alias("rows"),
-                    F.sum("final_price").alias("gmv"),
-                    F.sum("original_price").alias("original"),
-                    F.sum(discount_amount(F.col("original_price"), F.col("final_price")))
+                    money_sum(F.col("final_price")).alias("gmv"),
+                    money_sum(F.col("original_price")).alias("original"),
+                    money_sum(discount_amount(F.col("original_price"), F.col("final_price")), "decimal(23,2)")
                     .alias("discount_cost"),
                     F.avg("discount_percent").alias("avg_discount_pct")))
     return grouped
@@ -283,6 +284,6 @@ def split_bracket_and_campaign(grouped: DataFrame, campaigns: DataFrame) -> tupl
     per_campaign = grouped.where(F.col("_set") == 2).select(
         "campaign_id", F.col("rows").alias("orders"), "gmv", "avg_discount_pct")
     types = campaigns.select("campaign_id", "campaign_type")
-    by_campaign = (lookup_join(per_campaign, types, "campaign_id", "left")
+    by_campaign = (per_campaign.join(types, "campaign_id", "left")
                    .select("campaign_id", "campaign_type", "orders", "gmv", "avg_discount_pct"))
     return brackets, by_campaign

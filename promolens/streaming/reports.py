@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from promolens.functions.brackets import discount_bracket
-from promolens.functions.money import ratio
+from promolens.functions.money import money_sum, ratio
 from promolens.operators.reports import bracket_totals, kpis_from_totals, metrics_from_totals
 from promolens.schema import EXPOSURES, PURCHASES
 
@@ -37,13 +37,13 @@ def finish_bracket_metrics(totals: DataFrame) -> DataFrame:
 
 def campaign_stream_totals(purchases: DataFrame) -> DataFrame:
     return (purchases.groupBy("campaign_id")
-            .agg(F.sum("final_price").alias("gmv"), F.count(F.lit(1)).alias("orders")))
+            .agg(money_sum(F.col("final_price")).alias("gmv"), F.count(F.lit(1)).alias("orders")))
 
 
 def kpi_stream_totals(purchases: DataFrame) -> DataFrame:
-    return purchases.agg(F.count(F.lit(1)).alias("rows"), F.sum("final_price").alias("gmv"),
+    return purchases.agg(F.count(F.lit(1)).alias("rows"), money_sum(F.col("final_price")).alias("gmv"),
                          F.count("final_price").alias("final_prices"),
-                         F.sum("original_price").alias("original"))
+                         money_sum(F.col("original_price")).alias("original"))
 
 
 def conversion_stream_totals(exposures: DataFrame) -> DataFrame:
