@@ -9,7 +9,7 @@ from promolens.functions.brackets import discount_bracket_from_text
 from promolens.schema import TYPED_FEED
 from promolens.session import run_dir
 from promolens.sources import tables as src
-from promolens.sources.feed import ingest_feed
+from promolens.sources.feed import ingest_feed, parse_feed, quarantined_lines
 
 
 def _strip_sql(col: str) -> str:
@@ -81,6 +81,11 @@ def lenient_brackets(spark: SparkSession, tables: str) -> DataFrame:
                        discount_bracket_from_text(F.col("discount_percent")).alias("discount_bracket"))
 
 
+def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed lines the ingest sets aside, unchanged, with the reason."""
+    return quarantined_lines(parse_feed(src.purchase_feed(spark, tables)))
+
+
 def ingest_purchase_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Parses every landed line into a new typed output and quarantine under
     the shared folder; returns the typed rows as written."""

@@ -56,6 +56,7 @@ CASES = [
     (dashboards.database_dashboard_report, dashboards.DATABASE_DASHBOARD_REPORT_SQL),
     (feed.lenient_brackets, feed.LENIENT_BRACKETS_SQL),
     (feed.ingest_purchase_feed, feed.INGEST_PURCHASE_FEED_SQL),
+    (feed.feed_quarantine, feed.QUARANTINED_FEED_LINES_SQL),
     (batch.batch_discount_report, batch.BATCH_DISCOUNT_REPORT_SQL),
     (refresh.full_refresh, refresh.FULL_REFRESH_SQL),
     (refresh.clustered_layout_write, refresh.CLUSTERED_LAYOUT_WRITE_SQL),
@@ -82,9 +83,3 @@ def test_report_matches_sql(spark, plan, statement, folder):
     df = plan(spark, tables)
     assert_same(rows_of_spark(df), rows_of_duck(duck(tables), statement), df.columns)
 
-
-def test_quarantine_matches_sql(spark, sf001):
-    from promolens.sources.feed import split_feed
-    from promolens.sources.tables import purchase_feed
-    _, bad = split_feed(purchase_feed(spark, sf001))
-    assert_same(rows_of_spark(bad), rows_of_duck(duck(sf001), feed.QUARANTINED_FEED_LINES_SQL))
