@@ -1,9 +1,10 @@
 """What the two dashboards show for one filter state.
 
-The KPI tiles and the bracket table come from the same per-bracket totals,
-so the filtered orders are scanned and aggregated once; the one-row pieces
-are then put side by side with equi-joins on a constant key, each side
-holding at most one row.
+The KPI tiles and the best bracket come from the same per-bracket totals in
+one chain of aggregations, so the filtered orders are scanned once.  The
+A/B result, computed from exposures, is a second one-row frame; it is
+broadcast and placed beside the tiles (a join of at most one row with one
+row).
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from promolens.functions.brackets import discount_bracket, discount_bracket_leni
 from promolens.operators import experiments as exp_ops
 from promolens.operators.filters import (DateLike, Filters, apply_filters, campaign_predicate,
                                          category_predicate, date_predicate, filter_exposures)
-from promolens.operators.reports import (best_bracket_infinite_zero, bracket_totals,
-                                         kpis_from_totals, metrics_from_totals)
+from promolens.operators.reports import (best_label, best_rank, best_roi,
+                                         bracket_totals, infinite_zero_roi, kpi_columns,
+                                         metrics_from_totals, sum_totals)
 
 _ONE = "_one"
 
@@ -27,6 +29,19 @@ def _one_row_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df.withColumn(_ONE, F.lit(1)))
 
 
+def tiles_and_best(totals: DataFrame, orders: str, positive_guard: bool = True) -> DataFrame:
+    """KPI tiles and the best bracket (zero cost ranking as infinite ROI)
+    from one set of per-bracket totals, in a single small aggregation; no
+    row when the totals hold no order."""
+    metrics = metrics_from_totals(totals, orders, keep=("rows", "final_prices"))
+    rank = best_rank(infinite_zero_roi(metrics))
+    summed = metrics.agg(*sum_totals(), rank.alias("_best"))
+    return (summed.where(F.col("rows") > 0)
+            .select(*kpi_columns(positive_guard),
+                    best_label(F.col("_best")).alias("best_bracket"),
+                    best_roi(F.col("_best")).alias("best_roi")))
+
+
 def filtered_bracket_metrics(purchases: DataFrame, filters: Filters) -> DataFrame:
     """The main dashboard's bracket table over the kept orders."""
     kept = apply_filters(purchases, filters)
@@ -41,11 +56,7 @@ def dashboard_report(purchases: DataFrame, exposures: DataFrame | None, filters:
     row is kept; exposures are filtered by campaign only.
     """
     kept = apply_filters(purchases, filters)
-    totals = bracket_totals(kept, discount_bracket_lenient)
-    tiles = kpis_from_totals(totals).where(F.col("orders") > 0).withColumn(_ONE, F.lit(1))
-    best = best_bracket_infinite_zero(metrics_from_totals(totals, "order_ids")).select(
-        F.col("discount_bracket").alias("best_bracket"), F.col("roi_proxy").alias("best_roi"))
-    out = tiles.join(_one_row_side(best), _ONE, "left")
+    out = tiles_and_best(bracket_totals(kept, discount_bracket_lenient), "order_ids").withColumn(_ONE, F.lit(1))
     ab_cols = ["cr_a", "cr_b", "p_value", "significant"]
     if exposures is not None:
         ab = exp_ops.ab_significance(filter_exposures(exposures, filters.campaign_ids), a, b,
@@ -67,10 +78,4 @@ def database_dashboard_report(purchases: DataFrame, start: DateLike = None, end:
     kept = purchases.where(date_predicate(purchases, start, end)
                            & category_predicate(categories)
                            & campaign_predicate(campaign_ids, keep_unattributed=False))
-    totals = bracket_totals(kept, discount_bracket)
-    tiles = (kpis_from_totals(totals, positive_guard=False)
-             .where(F.col("orders") > 0).withColumn(_ONE, F.lit(1)))
-    best = best_bracket_infinite_zero(metrics_from_totals(totals, "rows")).select(
-        F.col("discount_bracket").alias("best_bracket"), F.col("roi_proxy").alias("best_roi"))
-    return (tiles.join(_one_row_side(best), _ONE, "left")
-            .select("orders", "gmv", "aov", "avg_discount_pct", "best_bracket", "best_roi"))
+    return tiles_and_best(bracket_totals(kept, discount_bracket), "rows", positive_guard=False)

@@ -49,11 +49,12 @@ def bracket_totals(purchases: DataFrame, bracket: Callable[[Column], Column] = d
                  .alias("discount_cost")))
 
 
-def metrics_from_totals(totals: DataFrame, orders: str = "rows") -> DataFrame:
+def metrics_from_totals(totals: DataFrame, orders: str = "rows", keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-order figures and the ROI proxy from ``bracket_totals``.
 
     ROI proxy = (GMV per order - discount per order) / discount per order,
-    null when the bracket's discount cost is zero or unknown.
+    null when the bracket's discount cost is zero or unknown.  ``keep``
+    carries further total columns through.
     """
     n = F.col(orders)
     dpo = ratio(F.col("discount_cost"), n)
@@ -61,7 +62,7 @@ def metrics_from_totals(totals: DataFrame, orders: str = "rows") -> DataFrame:
     return totals.select(
         "discount_bracket", n.alias("orders"), "gmv", "original", "discount_cost",
         dpo.alias("discount_per_order"), gpo.alias("gmv_per_order"),
-        F.when(F.col("discount_cost") != 0, (gpo - dpo) / dpo).alias("roi_proxy"))
+        F.when(F.col("discount_cost") != 0, (gpo - dpo) / dpo).alias("roi_proxy"), *keep)
 
 
 def bracket_metrics(purchases: DataFrame) -> DataFrame:
@@ -81,8 +82,11 @@ def rounded_bracket_metrics(purchases: DataFrame) -> DataFrame:
     return round_doubles(bracket_metrics(purchases), 2)
 
 
-def kpis_from_totals(totals: DataFrame, positive_guard: bool = True) -> DataFrame:
-    """Headline KPIs from additive totals (global or per bracket).
+TOTAL_SUMS = ("rows", "gmv", "final_prices", "original")
+
+
+def kpi_columns(positive_guard: bool = True) -> list[Column]:
+    """Headline KPIs over summed totals (``TOTAL_SUMS``).
 
     orders = rows; gmv = sum of final prices (0 when none); aov = mean final
     price; avg_discount_pct = 100 x (1 - sum final / sum original), a
@@ -90,16 +94,25 @@ def kpis_from_totals(totals: DataFrame, positive_guard: bool = True) -> DataFram
     (with ``positive_guard=False``: unless it is non-zero, the database
     dashboard's rule).
     """
-    t = totals.agg(F.sum("rows").alias("rows"), F.sum("gmv").alias("gmv"),
-                   F.sum("final_prices").alias("final_prices"), F.sum("original").alias("original"))
     sf = F.coalesce(F.col("gmv"), F.lit(0)).cast(GMV_TYPE)
-    return t.select(
+    guard = (F.col("original") > 0) if positive_guard else (F.col("original") != 0)
+    return [
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("orders"),
         sf.alias("gmv"),
         ratio(F.col("gmv"), F.col("final_prices")).alias("aov"),
-        F.when((F.col("original") > 0) if positive_guard else (F.col("original") != 0),
-               F.lit(100.0) * (F.lit(1.0) - sf.cast("double") / F.col("original").cast("double")))
-        .otherwise(F.lit(0.0)).alias("avg_discount_pct"))
+        F.when(guard, F.lit(100.0) * (F.lit(1.0) - sf.cast("double") / F.col("original").cast("double")))
+        .otherwise(F.lit(0.0)).alias("avg_discount_pct"),
+    ]
+
+
+def sum_totals() -> list[Column]:
+    """Global sums of additive totals, e.g. of ``bracket_totals`` rows."""
+    return [F.sum(c).alias(c) for c in TOTAL_SUMS]
+
+
+def kpis_from_totals(totals: DataFrame, positive_guard: bool = True) -> DataFrame:
+    """Headline KPIs from additive totals (global or per bracket)."""
+    return totals.agg(*sum_totals()).select(*kpi_columns(positive_guard))
 
 
 def kpis(purchases: DataFrame) -> DataFrame:
@@ -108,7 +121,7 @@ def kpis(purchases: DataFrame) -> DataFrame:
                            money_sum(F.col("final_price")).alias("gmv"),
                            F.count("final_price").alias("final_prices"),
                            money_sum(F.col("original_price")).alias("original"))
-    return kpis_from_totals(totals)
+    return totals.select(*kpi_columns())
 
 
 def bracket_summary(purchases: DataFrame) -> DataFrame:
@@ -158,6 +171,22 @@ def infinite_zero_roi(metrics: DataFrame) -> Column:
             .otherwise(F.col("roi_proxy")))
 
 
+def best_rank(roi: Column) -> Column:
+    """Aggregate picking the bracket with the greatest non-null ``roi``,
+    ties to the first label: the minimum of (-roi, label).  Read the result
+    with ``best_label`` and ``best_roi``."""
+    return F.min(F.when(roi.isNotNull(), F.struct((-roi).alias("neg_roi"),
+                                                  F.col("discount_bracket").alias("label"))))
+
+
+def best_label(rank: Column) -> Column:
+    return rank.getField("label")
+
+
+def best_roi(rank: Column) -> Column:
+    return -rank.getField("neg_roi")
+
+
 def best_bracket_infinite_zero(metrics: DataFrame) -> DataFrame:
     """Best bracket where zero discount cost counts as infinite ROI, so the
     ``0%`` bracket wins on ordinary data."""
