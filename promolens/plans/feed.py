@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.functions.brackets import discount_bracket_from_text
+from promolens.functions.text import EDGE_SPACE
 from promolens.schema import TYPED_FEED
 from promolens.session import run_dir
 from promolens.sources import tables as src
@@ -13,7 +14,7 @@ from promolens.sources.feed import ingest_feed, parse_feed, quarantined_lines
 
 
 def _strip_sql(col: str) -> str:
-    return f"NULLIF(regexp_replace({col}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '')"
+    return f"NULLIF(trim({col}, '{EDGE_SPACE}'), '')"
 
 
 def _whole_sql(col: str, type_name: str) -> str:
