@@ -24,6 +24,13 @@ def fixed_text(value: Column, places: int) -> Column:
     return F.format_string(f"%.{places}f", F.bround(value.cast("double"), places))
 
 
+def roi_text(roi: Column) -> Column:
+    """A ROI proxy as shown next to the best bracket: two decimals and ``x``
+    (``8.00x``); ``infx`` for an infinite ROI."""
+    finite = F.concat(fixed_text(roi, 2), F.lit("x"))
+    return F.when(roi == F.lit(float("inf")), F.lit("infx")).otherwise(finite)
+
+
 def round_doubles(df: DataFrame, places: int = 2) -> DataFrame:
     """Round every floating-point column to ``places`` decimals, halves to
     even, leaving decimals (already at cent precision) and other columns."""

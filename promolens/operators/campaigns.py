@@ -83,11 +83,27 @@ def enrich_exposures(exposures: DataFrame, campaigns: DataFrame) -> DataFrame:
                     "conversions", "start_date", "end_date"))
 
 
+def display_name(campaign_id, campaign_type, start_date):
+    """``<id>-<type>-<MonYYYY>``, the campaign naming rule."""
+    return F.concat(campaign_id.cast("string"), F.lit("-"), campaign_type, F.lit("-"),
+                    F.date_format(start_date, "MMMyyyy"))
+
+
+def campaign_schedule(plans: DataFrame, duration: str = "duration_days") -> DataFrame:
+    """Campaign rows from planned starts and lengths: ``end_date`` is the
+    start plus ``duration`` days (both ends inclusive) and ``name`` follows
+    the naming rule with the campaign's own type."""
+    start = F.col("start_date")
+    return plans.select(
+        "campaign_id", "campaign_type", "start_date",
+        F.date_add(start, F.col(duration).cast("int")).alias("end_date"),
+        display_name(F.col("campaign_id"), F.col("campaign_type"), start).alias("name"))
+
+
 def campaign_names(campaigns: DataFrame) -> DataFrame:
     """Display name ``<id>-<type>-<MonYYYY>`` from the campaign's own type and
     start month, and its length in days (negative when dates are reversed)."""
-    name = F.concat(F.col("campaign_id").cast("string"), F.lit("-"), F.col("campaign_type"),
-                    F.lit("-"), F.date_format("start_date", "MMMyyyy"))
+    name = display_name(F.col("campaign_id"), F.col("campaign_type"), F.col("start_date"))
     return campaigns.select("campaign_id", name.alias("derived_name"),
                             F.datediff("end_date", "start_date").cast("int").alias("duration_days"))
 

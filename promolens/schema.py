@@ -71,10 +71,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     still reach the scan.
     """
     have = {c.lower(): c for c in df.columns}
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     cols: list[Column] = []
     for field in schema.fields:
         src = have.get(field.name.lower())
-        col = F.col(src) if src is not None else F.lit(None)
+        if src is None:
+            col = F.lit(None)
+        elif src in floating:
+            # Sources that store ids or percents as floating point mark a
+            # missing value as NaN; it becomes null like any other gap.
+            col = F.nanvl(F.col(src), F.lit(None))
+        else:
+            col = F.col(src)
         cols.append(col.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 

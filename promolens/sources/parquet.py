@@ -19,7 +19,13 @@ def with_order_month(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn(ORDER_MONTH, F.date_format("order_date", "yyyy-MM"))
 
 
-def write_purchases_clustered(purchases: DataFrame, path: str) -> None:
+# Rows per output file of the clustered layout (roughly 100-200 MB of
+# Parquet for order rows), so a large range partition still yields
+# files a reader can skip one by one.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def write_purchases_clustered(purchases: DataFrame, path: str, partitions: int | None = None) -> None:
     """Orders in one folder per order month, sorted by campaign within it.
 
     Range partitioning on (month, campaign, order id) spreads every month
@@ -27,12 +33,15 @@ def write_purchases_clustered(purchases: DataFrame, path: str) -> None:
     without a campaign, so no task receives a whole month or a whole
     campaign.  Each file then covers a narrow campaign range, which Parquet
     min/max statistics turn into skipped row groups; the month folders give
-    partition pruning for date filters.
+    partition pruning for date filters.  ``partitions`` defaults to the
+    session's shuffle partition count.
     """
-    (with_order_month(purchases)
-     .repartitionByRange(ORDER_MONTH, "campaign_id", "order_id")
-     .sortWithinPartitions(ORDER_MONTH, F.col("campaign_id").asc_nulls_first(), "order_id")
-     .write.mode("overwrite").partitionBy(ORDER_MONTH).parquet(path))
+    keys = [ORDER_MONTH, "campaign_id", "order_id"]
+    ranged = (with_order_month(purchases).repartitionByRange(partitions, *keys) if partitions
+              else with_order_month(purchases).repartitionByRange(*keys))
+    (ranged.sortWithinPartitions(ORDER_MONTH, F.col("campaign_id").asc_nulls_first(), "order_id")
+     .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(ORDER_MONTH).parquet(path))
 
 
 def write_exposures_clustered(exposures: DataFrame, path: str) -> None:
@@ -41,4 +50,4 @@ def write_exposures_clustered(exposures: DataFrame, path: str) -> None:
     (exposures
      .repartitionByRange(F.col("campaign_id").asc_nulls_first(), "discount_bracket", "impressions")
      .sortWithinPartitions(F.col("campaign_id").asc_nulls_first())
-     .write.mode("overwrite").parquet(path))
+     .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))

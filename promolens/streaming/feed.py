@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promolens.schema import PURCHASE_FEED, TYPED_FEED
 from promolens.sources.feed import RAW_COLUMNS, REASON, split_feed
-from promolens.streaming.reports import read_arriving
+from promolens.streaming.reports import DEFAULT_FILES_PER_TRIGGER, read_arriving
 
 BATCH = "batch_id"
 
@@ -48,7 +48,7 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def run_feed_ingest(spark: SparkSession, source: str, typed_path: str, quarantine_path: str,
-                    checkpoint: str, max_files_per_trigger: int | None = None,
+                    checkpoint: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                     file_glob: str | None = None) -> DataFrame:
     """Ingest every file now in the ``source`` folder and return all typed rows."""
     stream = read_arriving(spark, source, PURCHASE_FEED, max_files_per_trigger, file_glob)

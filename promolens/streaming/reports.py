@@ -15,8 +15,14 @@ from promolens.operators.reports import bracket_totals, kpis_from_totals, metric
 from promolens.schema import EXPOSURES, PURCHASES
 
 
+# Files per micro-batch unless a caller says otherwise: keeps a backlog
+# (say, after an outage) from turning into one enormous batch.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def read_arriving(spark: SparkSession, folder: str, schema: T.StructType,
-                  max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                  file_glob: str | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``folder``, in ``schema``;
     ``file_glob`` restricts it to matching file names."""
     reader = spark.readStream.schema(schema)
@@ -91,7 +97,8 @@ REPORTS: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame],
 
 
 def run_report(spark: SparkSession, report: str, source: str, result_path: str, checkpoint: str,
-               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+               file_glob: str | None = None) -> DataFrame:
     """Process every file now in the ``source`` folder (resuming from
     ``checkpoint``) and return the report as it stands afterwards."""
     schema, totals_of, finish = REPORTS[report]

@@ -190,3 +190,41 @@ def test_repartitioning_changes_nothing(data):
     a = sorted(reports.bracket_metrics(tx).collect())
     b = sorted(reports.bracket_metrics(tx.repartition(5)).collect())
     assert a == b
+
+
+def test_campaign_schedule_derives_end_and_name(spark):
+    from .fixtures import d
+    plans = spark.createDataFrame([(7, "Payday", d("2025-03-30"), 9), (8, "Flash Sale", d("2025-12-31"), 0)],
+                                  "campaign_id int, campaign_type string, start_date date, duration_days int")
+    got = by_key(camp_ops.campaign_schedule(plans), "campaign_id")
+    assert got[7]["end_date"] == d("2025-04-08") and got[7]["name"] == "7-Payday-Mar2025"
+    assert got[8]["end_date"] == d("2025-12-31") and got[8]["name"] == "8-Flash Sale-Dec2025"
+    names = by_key(camp_ops.campaign_names(camp_ops.campaign_schedule(plans)), "campaign_id")
+    assert names[7]["duration_days"] == 9 and names[7]["derived_name"] == "7-Payday-Mar2025"
+
+
+def test_bracket_tables_agree_without_null_prices(data):
+    tx, _, _ = data
+    sums = by_key(reports.bracket_metrics(tx), "discount_bracket")
+    means = by_key(reports.bracket_roi(tx), "bracket")
+    for label, row in sums.items():
+        assert means[label]["gmv_per_order"] == pytest.approx(row["gmv_per_order"])
+        if row["roi_proxy"] is None:
+            assert means[label]["roi_proxy"] is None
+        else:
+            assert means[label]["roi_proxy"] == pytest.approx(row["roi_proxy"])
+
+
+def test_conform_turns_nan_ids_into_null(spark):
+    from promolens.schema import PURCHASES, conform
+    raw = spark.createDataFrame([(1.0, 3.0, 10.0), (2.0, float("nan"), float("nan"))],
+                                "order_id double, campaign_id double, discount_percent double")
+    rows = sorted(conform(raw, PURCHASES).select("order_id", "campaign_id", "discount_percent").collect())
+    assert [tuple(r) for r in rows] == [(1, 3, 10), (2, None, None)]
+
+
+def test_display_text(spark):
+    from promolens.functions.display import grouped_whole, percent_text, roi_text
+    df = spark.createDataFrame([(1234567.5, 0.01515, 8.0), (2.5, 0.0, float("inf"))], "v double, r double, roi double")
+    got = df.select(grouped_whole(F.col("v")), percent_text(F.col("r")), roi_text(F.col("roi"))).collect()
+    assert [tuple(r) for r in got] == [("1,234,568", "1.52%", "8.00x"), ("2", "0.00%", "infx")]
