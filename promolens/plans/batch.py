@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators.experiments import conversion_by_campaign_bracket
@@ -32,25 +31,26 @@ def run_batch(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "
     ``output_dir`` and return the row count of each output.
 
     A missing exposures table is an error here.  Orders are scanned once
-    for both order reports; their small shared aggregate is kept in memory
-    (and on disk if evicted) while both outputs are written.
+    for both order reports: their shared grouping-sets aggregate (a few
+    rows per bracket and campaign) is written to a new folder under the
+    shared folder, and both reports are cut from that small table.  Unlike
+    a cached frame it survives the loss of an executor and keeps adaptive
+    execution free to size the aggregation's partitions.
     """
     data = load_dataset(spark, input_dir, fmt, require_exposures=True)
-    totals = bracket_and_campaign_totals(data.purchases).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        brackets, campaigns = split_bracket_and_campaign(totals, data.campaigns)
-        outputs = {
-            "agg_by_discount_bracket": brackets,
-            "agg_by_campaign": campaigns,
-            "exposures_by_campaign_bracket": conversion_by_campaign_bracket(data.exposures),
-        }
-        counts = []
-        for name, df in outputs.items():
-            path = f"{output_dir.rstrip('/')}/{name}"
-            write_parquet(df, path, single_file=True)
-            counts.append((name, spark.read.parquet(path).count()))
-    finally:
-        totals.unpersist()
+    staged = f"{run_dir(spark, 'batch_totals')}/totals"
+    bracket_and_campaign_totals(data.purchases).write.parquet(staged)
+    brackets, campaigns = split_bracket_and_campaign(spark.read.parquet(staged), data.campaigns)
+    outputs = {
+        "agg_by_discount_bracket": brackets,
+        "agg_by_campaign": campaigns,
+        "exposures_by_campaign_bracket": conversion_by_campaign_bracket(data.exposures),
+    }
+    counts = []
+    for name, df in outputs.items():
+        path = f"{output_dir.rstrip('/')}/{name}"
+        write_parquet(df, path, single_file=True)
+        counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
