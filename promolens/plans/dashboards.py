@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.operators import dashboards as dash
 from promolens.operators.filters import Filters, apply_filters, filter_exposures
 from promolens.operators.reports import with_bracket
-from promolens.plans.experiments import _p_value_sql
+from promolens.plans.experiments import p_value_sql
 from promolens.plans.orders import BRACKET_OF_PERCENT, LENIENT_BRACKET_OF_PERCENT
 from promolens.plans.state import (EXAMPLE_CAMPAIGNS, EXAMPLE_CATEGORIES, EXAMPLE_END,
                                    EXAMPLE_FILTERS, EXAMPLE_START, sql_list)
@@ -80,7 +80,7 @@ SELECT min(discount_bracket) AS a,
 FROM exposures WHERE {where} AND discount_bracket IS NOT NULL"""
     return f"""
 SELECT cr_a, cr_b, p_value, p_value < 0.05 AS significant FROM (
-  SELECT *, {_p_value_sql('z')} AS p_value FROM (
+  SELECT *, {p_value_sql('z')} AS p_value FROM (
     SELECT *, CASE WHEN se > 0 THEN (cr_a - cr_b) / se END AS z FROM (
       SELECT *, CASE WHEN n_a <> 0 AND n_b <> 0 AND
                   p_pool * (1 - p_pool) * (1.0 / n_a + 1.0 / n_b) >= 0 THEN

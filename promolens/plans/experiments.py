@@ -12,7 +12,7 @@ from promolens.plans.state import EXAMPLE_VARIANTS
 from promolens.sources import tables as src
 
 
-def _p_value_sql(z: str) -> str:
+def p_value_sql(z: str) -> str:
     """erfc(|z| / sqrt 2) with the same Chebyshev fit as the Spark code."""
     x = f"(abs({z}) / sqrt(2.0))"
     t = f"(1.0 / (1.0 + 0.5 * {x}))"
@@ -42,7 +42,7 @@ FROM (
 
 def _significance_sql(ztest: str, alpha: float = 0.05) -> str:
     return f"""
-SELECT *, {_p_value_sql('z')} AS p_value, {_p_value_sql('z')} < {alpha} AS significant
+SELECT *, {p_value_sql('z')} AS p_value, {p_value_sql('z')} < {alpha} AS significant
 FROM ({ztest}) zt"""
 
 
