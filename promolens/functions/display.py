@@ -16,12 +16,13 @@ def grouped_whole(value: Column) -> Column:
 def percent_text(rate: Column, places: int = 2) -> Column:
     """A rate as a percentage with fixed decimals, halves to even (``1.52%``)."""
     scaled = F.bround(rate.cast("double") * F.lit(100.0), places)
-    return F.concat(F.format_string(f"%.{places}f", scaled), F.lit("%"))
+    return F.when(rate.isNotNull(), F.concat(F.format_string(f"%.{places}f", scaled), F.lit("%")))
 
 
 def fixed_text(value: Column, places: int) -> Column:
-    """A number with fixed decimals, halves to even, no separators."""
-    return F.format_string(f"%.{places}f", F.bround(value.cast("double"), places))
+    """A number with fixed decimals, halves to even, no separators; null
+    stays null (``format_string`` alone would print ``null``)."""
+    return F.when(value.isNotNull(), F.format_string(f"%.{places}f", F.bround(value.cast("double"), places)))
 
 
 def roi_text(roi: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.functions.display import grouped_whole
+from promolens.functions.display import fixed_text, grouped_whole
 from promolens.operators import filters, quality, reports
 from promolens.plans.state import EXAMPLE_CAMPAIGNS, EXAMPLE_CATEGORIES, sql_list
 from promolens.sources import tables as src
@@ -165,8 +165,7 @@ def formatted_kpis(spark: SparkSession, tables: str) -> DataFrame:
         F.format_number(F.col("orders"), 0).alias("orders_text"),
         grouped_whole(F.col("gmv")).alias("gmv_text"),
         grouped_whole(F.col("aov")).alias("aov_text"),
-        F.concat(F.format_string("%.1f", F.bround(F.col("avg_discount_pct"), 1)), F.lit("%"))
-        .alias("avg_discount_text"))
+        F.concat(fixed_text(F.col("avg_discount_pct"), 1), F.lit("%")).alias("avg_discount_text"))
 
 
 def bracket_summary(spark: SparkSession, tables: str) -> DataFrame:
