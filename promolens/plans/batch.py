@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,8 @@ from promolens.sources.tables import load_dataset
 OUTPUTS = ("agg_by_discount_bracket", "agg_by_campaign", "exposures_by_campaign_bracket")
 
 
-def run_batch(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
+def run_batch(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet",
+              names: Mapping[str, str] | None = None) -> DataFrame:
     """Write the bracket, campaign and conversion aggregates under
     ``output_dir`` and return the row count of each output.
 
@@ -37,7 +39,7 @@ def run_batch(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "
     a cached frame it survives the loss of an executor and keeps adaptive
     execution free to size the aggregation's partitions.
     """
-    data = load_dataset(spark, input_dir, fmt, require_exposures=True)
+    data = load_dataset(spark, input_dir, fmt, require_exposures=True, names=names)
     staged = f"{run_dir(spark, 'batch_totals')}/totals"
     bracket_and_campaign_totals(data.purchases).write.parquet(staged)
     brackets, campaigns = split_bracket_and_campaign(spark.read.parquet(staged), data.campaigns)
@@ -71,9 +73,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input_dir", required=True, help="folder with the three tables")
     parser.add_argument("--output_dir", required=True, help="folder for the three Parquet outputs")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--name", action="append", default=[], metavar="TABLE=STORED",
+                        help="table stored under another name, e.g. purchases=transactions")
     args = parser.parse_args(argv)
+    names = dict(item.split("=", 1) for item in args.name)
     spark = build_session("promolens-batch")
-    for row in run_batch(spark, args.input_dir, args.output_dir, args.format).collect():
+    for row in run_batch(spark, args.input_dir, args.output_dir, args.format, names).collect():
         print(f"{row['output']}: {row['rows']} rows")
     return 0
 

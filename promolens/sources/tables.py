@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
@@ -40,25 +42,37 @@ def is_missing(error: AnalysisException) -> bool:
     return cond in {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"} or "does not exist" in str(error)
 
 
-def load_dataset(spark: SparkSession, folder: str, fmt: str = "parquet",
-                 require_exposures: bool = False) -> Dataset:
+def load_dataset(spark: SparkSession, source: str, fmt: str = "parquet",
+                 require_exposures: bool = False, names: Mapping[str, str] | None = None,
+                 options: Mapping[str, str] | None = None) -> Dataset:
     """Load purchases, campaigns and exposures from one source.
 
-    ``fmt`` is ``parquet`` (``<name>.parquet``), ``csv`` (``<name>.csv``,
-    read by header name) or ``catalog`` (``folder`` is a ``catalog.schema``
-    prefix).  Purchases and campaigns are required.  Exposures is optional
-    unless ``require_exposures``: only "not found" counts as absent, any
-    other failure is raised.
+    ``fmt`` is ``parquet`` (``<source>/<name>.parquet``), ``csv``
+    (``<source>/<name>.csv``, read by header name), ``catalog`` (``source``
+    is a ``catalog.schema`` prefix) or ``jdbc`` (``source`` is a JDBC URL;
+    ``options`` carries user, password and driver).  ``names`` maps a table
+    to the name it is stored under, e.g. ``{"purchases": "transactions"}``.
+    Purchases and campaigns are required.  Exposures is optional unless
+    ``require_exposures``: only "not found" counts as absent, any other
+    failure is raised.
     """
     from promolens.sources import csv as csv_source
+    from promolens.sources import jdbc as jdbc_source
+
+    stored = {**{t: t for t in SCHEMAS}, **dict(names or {})}
 
     def read(name: str) -> DataFrame:
+        where = stored[name]
         if fmt == "parquet":
-            df = read_table(spark, folder, name)
+            df = conform(spark.read.parquet(table_path(source, where)), SCHEMAS[name])
         elif fmt == "csv":
-            df = csv_source.read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name])
+            df = csv_source.read_csv(spark, f"{source.rstrip('/')}/{where}.csv", SCHEMAS[name])
         elif fmt == "catalog":
-            df = conform(spark.table(f"{folder}.{name}"), SCHEMAS[name])
+            df = conform(spark.table(f"{source}.{where}"), SCHEMAS[name])
+        elif fmt == "jdbc":
+            raw = jdbc_source.read_jdbc(spark, source, where, jdbc_source.SPLIT_COLUMNS.get(name),
+                                        properties=options)
+            df = conform(raw, SCHEMAS[name])
         else:
             raise ValueError(f"unknown source format {fmt!r}")
         df.schema  # resolve now so a missing source fails here

@@ -159,3 +159,16 @@ def test_clustered_layout_prunes_months(spark, sf0001, capsys):
     files = [f for f in os.listdir(refresh.slot_path(target, "purchases",
                                                      refresh.current_slots(spark, target)["purchases"]))]
     assert any(f.startswith("order_month=2025-03") for f in files)
+
+
+def test_batch_reads_csv_under_other_names(spark):
+    tx, camp, exp = tables(spark)
+    folder = run_dir(spark, "test-batch-csv")
+    write_csv(tx, f"{folder}/transactions.csv")
+    write_csv(camp, f"{folder}/campaigns.csv")
+    write_csv(exp, f"{folder}/exposures.csv")
+    out = run_dir(spark, "test-batch-csv-out")
+    assert batch.main(["--input_dir", folder, "--output_dir", out, "--format", "csv",
+                       "--name", "purchases=transactions"]) == 0
+    got = spark.read.parquet(f"{out}/agg_by_discount_bracket").collect()
+    assert sum(r["orders"] for r in got) == 8
