@@ -49,14 +49,15 @@ def test_csv_reads_by_header_name_and_float_ids(spark):
     assert sorted(tuple(r) for r in back) == [(7, 2140, dt.date(2025, 1, 1)), (8, None, dt.date(2025, 1, 2))]
 
 
-def test_empty_export_has_header(spark):
-    df = spark.createDataFrame([], PURCHASES)
+@pytest.mark.parametrize("single_file", [True, False])
+def test_empty_export_has_header(spark, single_file):
+    df = spark.createDataFrame(AWKWARD, PURCHASES).where("order_id < 0")
     path = run_dir(spark, "test-empty")
-    write_csv(df, path, single_file=True)
+    write_csv(df, path, single_file=single_file)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert files
     with open(os.path.join(path, files[0]), encoding="utf-8") as f:
-        assert f.readline().strip() == ",".join(c.name for c in PURCHASES.fields)
+        assert f.read() == ",".join(c.name for c in PURCHASES.fields) + "\n"
 
 
 def test_warehouse_round_trip(spark):
