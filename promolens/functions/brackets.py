@@ -22,10 +22,10 @@ BRACKET_BOUNDS = ((0, 0, "0%"), *_GRADED, (31, 50, "31-50%"))
 def discount_bracket(percent: Column) -> Column:
     """Plain rule: 0, 1-10, 11-20, 21-30, and everything else (null,
     negative, fractional or above 30) in ``31-50%``."""
-    expr = F.when(percent == 0, F.lit("0%"))
+    expr = F.when(percent == 0, "0%")
     for low, high, label in _GRADED:
-        expr = expr.when((percent >= low) & (percent <= high), F.lit(label))
-    return expr.otherwise(F.lit("31-50%"))
+        expr = expr.when(percent.between(low, high), label)
+    return expr.otherwise("31-50%")
 
 
 def discount_bracket_lenient(percent: Column) -> Column:

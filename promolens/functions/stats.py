@@ -22,34 +22,37 @@ ERFC_COEFFICIENTS = (
 )
 
 
-def erfc_nonneg(x: Column) -> Column:
-    """Complementary error function for ``x >= 0``."""
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    poly = F.lit(ERFC_COEFFICIENTS[-1])
+def _erfc_sql(x: str) -> str:
+    t = f"(1.0D / (1.0D + 0.5D * {x}))"
+    poly = f"{ERFC_COEFFICIENTS[-1]!r}D"
     for c in reversed(ERFC_COEFFICIENTS[:-1]):
-        poly = F.lit(c) + t * poly
-    return t * F.exp(-x * x + poly)
+        poly = f"({c!r}D + {t} * {poly})"
+    return f"({t} * exp(-({x}) * ({x}) + {poly}))"
 
 
-def two_sided_p(z: Column) -> Column:
-    """``2 (1 - Phi(|z|)) = erfc(|z| / sqrt 2)``; null when ``z`` is null."""
-    return erfc_nonneg(F.abs(z) / F.lit(math.sqrt(2.0)))
+def two_sided_p(z: str) -> Column:
+    """``2 (1 - Phi(|z|)) = erfc(|z| / sqrt 2)`` of the column named ``z``;
+    null when ``z`` is null.  Built as one SQL expression."""
+    x = f"(abs(`{z}`) / {math.sqrt(2.0)!r}D)"
+    return F.expr(_erfc_sql(x))
 
 
-def two_proportion_ztest(n_a: Column, x_a: Column, n_b: Column, x_b: Column) -> dict[str, Column]:
-    """Pooled two-proportion z-test on counts, as named column expressions.
+def two_proportion_ztest(n_a: str, x_a: str, n_b: str, x_b: str) -> dict[str, Column]:
+    """Pooled two-proportion z-test on the count columns named here.
 
     ``x`` conversions out of ``n`` impressions per variant.  Rates are 0 for a
     variant with no impressions; the pooled rate is null when neither has any;
     the standard error is null when either has none (or rounding makes the
     variance negative); z is null unless the standard error is positive.
+    Each statistic is a single SQL expression over the named columns.
     """
-    na, xa, nb, xb = (c.cast("double") for c in (n_a, x_a, n_b, x_b))
-    cr_a = F.when(na != 0, xa / na).otherwise(F.lit(0.0))
-    cr_b = F.when(nb != 0, xb / nb).otherwise(F.lit(0.0))
-    p_pool = F.when(na + nb != 0, (xa + xb) / (na + nb))
-    variance = F.when((na != 0) & (nb != 0),
-                      p_pool * (F.lit(1.0) - p_pool) * (F.lit(1.0) / na + F.lit(1.0) / nb))
-    se = F.when(variance >= 0, F.sqrt(variance))
-    z = F.when(se > 0, (cr_a - cr_b) / se)
-    return {"cr_a": cr_a, "cr_b": cr_b, "p_pool": p_pool, "se": se, "z": z}
+    na, xa, nb, xb = (f"CAST(`{c}` AS DOUBLE)" for c in (n_a, x_a, n_b, x_b))
+    cr_a = f"CASE WHEN {na} <> 0 THEN {xa} / {na} ELSE 0.0D END"
+    cr_b = f"CASE WHEN {nb} <> 0 THEN {xb} / {nb} ELSE 0.0D END"
+    p_pool = f"CASE WHEN {na} + {nb} <> 0 THEN ({xa} + {xb}) / ({na} + {nb}) END"
+    variance = (f"CASE WHEN {na} <> 0 AND {nb} <> 0 THEN "
+                f"({p_pool}) * (1.0D - ({p_pool})) * (1.0D / {na} + 1.0D / {nb}) END")
+    se = f"CASE WHEN ({variance}) >= 0 THEN sqrt({variance}) END"
+    z = f"CASE WHEN ({se}) > 0 THEN (({cr_a}) - ({cr_b})) / ({se}) END"
+    return {name: F.expr(text) for name, text in
+            (("cr_a", cr_a), ("cr_b", cr_b), ("p_pool", p_pool), ("se", se), ("z", z))}

@@ -70,14 +70,13 @@ def default_pair(exposures: DataFrame, campaign_ids: Sequence[int] = ()) -> tupl
 
 
 def _with_ztest(df: DataFrame, keep: list[str]) -> DataFrame:
-    stats = two_proportion_ztest(F.col("impressions_a"), F.col("conversions_a"),
-                                 F.col("impressions_b"), F.col("conversions_b"))
+    stats = two_proportion_ztest("impressions_a", "conversions_a", "impressions_b", "conversions_b")
     return df.select(*keep, "impressions_a", "conversions_a", "impressions_b", "conversions_b",
                      *[c.alias(name) for name, c in stats.items()])
 
 
 def _with_significance(df: DataFrame, alpha: float) -> DataFrame:
-    p = two_sided_p(F.col("z"))
+    p = two_sided_p("z")
     return (df.withColumn("p_value", p)
             .withColumn("significant", F.col("p_value") < F.lit(float(alpha))))
 

@@ -66,10 +66,12 @@ PURCHASE_COLUMNS = [f.name for f in PURCHASES.fields]
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, cast to their declared types.
 
-    A cast to the type a column already has is removed by the optimizer, so
-    on typed sources (Parquet, catalog tables) this costs nothing and filters
-    still reach the scan.
+    A frame that already has exactly these columns and types is returned as
+    it is; otherwise each column is cast (a cast to the type a column already
+    has is removed by the optimizer, so filters still reach the scan).
     """
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     have = {c.lower(): c for c in df.columns}
     floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     cols: list[Column] = []

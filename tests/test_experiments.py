@@ -112,7 +112,7 @@ def test_violation_rules(spark):
 
 @pytest.mark.parametrize("z", [0.0, 0.1, 0.5, 1.0, 1.2931, 1.96, 2.5, 3.0341, 4.0, 6.0, -2.0])
 def test_two_sided_p_against_erfc(spark, z):
-    got = spark.range(1).select(two_sided_p(F.lit(z)).alias("p")).collect()[0]["p"]
+    got = spark.range(1).select(F.lit(z).alias("z")).select(two_sided_p("z").alias("p")).collect()[0]["p"]
     assert got == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), abs=1e-7)
 
 
