@@ -9,8 +9,8 @@ from promolens.operators.filters import Filters, apply_filters, filter_exposures
 from promolens.operators.reports import with_bracket
 from promolens.plans.experiments import p_value_sql
 from promolens.plans.orders import BRACKET_OF_PERCENT, LENIENT_BRACKET_OF_PERCENT
-from promolens.plans.state import (EXAMPLE_CAMPAIGNS, EXAMPLE_CATEGORIES, EXAMPLE_END,
-                                   EXAMPLE_FILTERS, EXAMPLE_START, sql_list)
+from promolens.plans.state import (EXAMPLE_CATEGORIES, EXAMPLE_END, EXAMPLE_START,
+                                   KNOWN_CAMPAIGNS_SQL, campaign_choices, example_filters, sql_list)
 from promolens.schema import EXPORTED_ORDERS
 from promolens.session import run_dir
 from promolens.sources import tables as src
@@ -30,12 +30,12 @@ def export_filtered_orders_to(purchases: DataFrame, filters: Filters, path: str,
 # The example filter state as a SQL predicate over purchases.
 EXAMPLE_FILTER_PREDICATE = f"""order_date BETWEEN DATE '{EXAMPLE_START}' AND DATE '{EXAMPLE_END}'
   AND category IN ({sql_list(EXAMPLE_CATEGORIES)})
-  AND (campaign_id IN ({sql_list(EXAMPLE_CAMPAIGNS)}) OR campaign_id IS NULL)"""
+  AND (campaign_id IN {KNOWN_CAMPAIGNS_SQL} OR campaign_id IS NULL)"""
 
 DASHBOARD_FILTERED_ORDERS_SQL = f"SELECT * FROM purchases WHERE {EXAMPLE_FILTER_PREDICATE}"
 
 FILTERED_EXPOSURES_SQL = f"""
-SELECT * FROM exposures WHERE campaign_id IN ({sql_list(EXAMPLE_CAMPAIGNS)})"""
+SELECT * FROM exposures WHERE campaign_id IN {KNOWN_CAMPAIGNS_SQL}"""
 
 EXPORT_FILTERED_ORDERS_SQL = f"""
 SELECT *, {LENIENT_BRACKET_OF_PERCENT} AS discount_bracket,
@@ -98,7 +98,7 @@ SELECT cr_a, cr_b, p_value, p_value < 0.05 AS significant FROM (
         WHERE kept > 0) c1) c2) c3) c4"""
 
 
-_EXPOSURE_WHERE = f"campaign_id IN ({sql_list(EXAMPLE_CAMPAIGNS)})"
+_EXPOSURE_WHERE = f"campaign_id IN {KNOWN_CAMPAIGNS_SQL}"
 
 DASHBOARD_REPORT_SQL = f"""
 WITH k AS (
@@ -117,7 +117,7 @@ WHERE k.orders > 0"""
 
 _STRICT_PREDICATE = f"""order_date BETWEEN DATE '{EXAMPLE_START}' AND DATE '{EXAMPLE_END}'
   AND category IN ({sql_list(EXAMPLE_CATEGORIES)})
-  AND campaign_id IN ({sql_list(EXAMPLE_CAMPAIGNS)})"""
+  AND campaign_id IN {KNOWN_CAMPAIGNS_SQL}"""
 
 DATABASE_DASHBOARD_REPORT_SQL = f"""
 WITH k AS (
@@ -133,32 +133,33 @@ FROM k LEFT JOIN best ON TRUE WHERE k.orders > 0"""
 
 
 def dashboard_filtered_orders(spark: SparkSession, tables: str) -> DataFrame:
-    return apply_filters(src.purchases(spark, tables), EXAMPLE_FILTERS)
+    return apply_filters(src.purchases(spark, tables), example_filters(spark, tables))
 
 
 def filtered_exposures(spark: SparkSession, tables: str) -> DataFrame:
-    return filter_exposures(src.exposures(spark, tables), EXAMPLE_CAMPAIGNS)
+    return filter_exposures(src.exposures(spark, tables), campaign_choices(spark, tables))
 
 
 def filtered_bracket_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return dash.filtered_bracket_metrics(src.purchases(spark, tables), EXAMPLE_FILTERS)
+    return dash.filtered_bracket_metrics(src.purchases(spark, tables), example_filters(spark, tables))
 
 
 def export_filtered_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Exports the example state's orders to a new folder under the shared
     folder and returns them as read back."""
     path = run_dir(spark, "export_filtered_orders")
-    return export_filtered_orders_to(src.purchases(spark, tables), EXAMPLE_FILTERS, path)
+    return export_filtered_orders_to(src.purchases(spark, tables), example_filters(spark, tables), path)
 
 
 def dashboard_report(spark: SparkSession, tables: str) -> DataFrame:
     """The main dashboard for the example state; its filtered orders are
     exported alongside, as the dashboard's download does."""
     purchases = src.purchases(spark, tables)
-    export_filtered_orders_to(purchases, EXAMPLE_FILTERS, run_dir(spark, "dashboard_export"))
-    return dash.dashboard_report(purchases, src.exposures(spark, tables), EXAMPLE_FILTERS)
+    state = example_filters(spark, tables)
+    export_filtered_orders_to(purchases, state, run_dir(spark, "dashboard_export"))
+    return dash.dashboard_report(purchases, src.exposures(spark, tables), state)
 
 
 def database_dashboard_report(spark: SparkSession, tables: str) -> DataFrame:
     return dash.database_dashboard_report(src.purchases(spark, tables), EXAMPLE_START, EXAMPLE_END,
-                                          EXAMPLE_CATEGORIES, EXAMPLE_CAMPAIGNS)
+                                          EXAMPLE_CATEGORIES, campaign_choices(spark, tables))

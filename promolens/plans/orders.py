@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.display import fixed_text, grouped_whole
 from promolens.operators import filters, quality, reports
-from promolens.plans.state import EXAMPLE_CAMPAIGNS, EXAMPLE_CATEGORIES, sql_list
+from promolens.plans.state import EXAMPLE_CATEGORIES, KNOWN_CAMPAIGNS_SQL, campaign_choices, sql_list
 from promolens.sources import tables as src
 
 # Plain bracket rule of a whole-percent column, as SQL.
@@ -124,10 +124,10 @@ SELECT * FROM purchases WHERE category IN ({sql_list(EXAMPLE_CATEGORIES)})"""
 
 FILTER_BY_CAMPAIGNS_SQL = f"""
 SELECT * FROM purchases
-WHERE campaign_id IN ({sql_list(EXAMPLE_CAMPAIGNS)}) OR campaign_id IS NULL"""
+WHERE campaign_id IN {KNOWN_CAMPAIGNS_SQL} OR campaign_id IS NULL"""
 
 FILTER_BY_CAMPAIGNS_STRICT_SQL = f"""
-SELECT * FROM purchases WHERE campaign_id IN ({sql_list(EXAMPLE_CAMPAIGNS)})"""
+SELECT * FROM purchases WHERE campaign_id IN {KNOWN_CAMPAIGNS_SQL}"""
 
 REPRICE_ORDERS_SQL = """
 SELECT order_id, original_price, discount_percent, final_price,
@@ -224,11 +224,14 @@ def filter_by_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_by_campaigns(spark: SparkSession, tables: str) -> DataFrame:
-    return filters.filter_campaigns(src.purchases(spark, tables), EXAMPLE_CAMPAIGNS)
+    """The main dashboard's default selection: every known campaign, plus
+    orders without one."""
+    return filters.filter_campaigns(src.purchases(spark, tables), campaign_choices(spark, tables))
 
 
 def filter_by_campaigns_strict(spark: SparkSession, tables: str) -> DataFrame:
-    return filters.filter_campaigns_strict(src.purchases(spark, tables), EXAMPLE_CAMPAIGNS)
+    """Orders of any known campaign."""
+    return filters.filter_campaigns_strict(src.purchases(spark, tables), campaign_choices(spark, tables))
 
 
 def reprice_orders(spark: SparkSession, tables: str) -> DataFrame:
