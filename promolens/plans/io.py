@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.schema import SCHEMAS
 from promolens.session import run_dir
-from promolens.sources import warehouse
+from promolens.sources import jdbc, warehouse
 from promolens.sources.csv import read_csv, write_csv
 from promolens.sources.tables import load_dataset
 
@@ -46,3 +46,14 @@ def warehouse_round_trip(spark: SparkSession, tables: str, project: str = "spark
     names = warehouse.save_dataset(spark, data, project, dataset,
                                    location=run_dir(spark, "warehouse_round_trip"))
     return warehouse.read_warehouse(spark, project, dataset, names["purchases"], "purchases")
+
+
+def jdbc_round_trip(spark: SparkSession, tables: str, url: str,
+                    properties: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
+    """Replaces the three tables in the database at ``url`` and returns
+    purchases read back in ``num_partitions`` parallel range slices of
+    ``order_id``.  The dashboard's indexes are listed in
+    ``promolens.sources.jdbc.INDEX_STATEMENTS`` for the database owner."""
+    data = load_dataset(spark, tables)
+    back = jdbc.replace_and_read_back(spark, data.tables(), url, num_partitions, properties)
+    return back["purchases"]
