@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.functions.display import fixed_text, grouped_whole
+from promolens.functions.display import fixed_text, grouped_whole, roi_text
 from promolens.operators import filters, quality, reports
 from promolens.plans.state import EXAMPLE_CATEGORIES, KNOWN_CAMPAIGNS_SQL, campaign_choices, sql_list
 from promolens.sources import tables as src
@@ -168,6 +168,15 @@ def formatted_kpis(spark: SparkSession, tables: str) -> DataFrame:
         F.concat(fixed_text(F.col("avg_discount_pct"), 1), F.lit("%")).alias("avg_discount_text"))
 
 
+def formatted_best_bracket(spark: SparkSession, tables: str) -> DataFrame:
+    """The main dashboard's best-bracket banner as display text: the
+    bracket, its ROI proxy with two decimals and ``x`` (``infx`` when the
+    bracket cost nothing) and its order count."""
+    best = reports.best_bracket_infinite_zero(reports.bracket_metrics_lenient(src.purchases(spark, tables)))
+    return best.select("discount_bracket", roi_text(F.col("roi_proxy")).alias("roi_text"),
+                       F.col("orders").cast("string").alias("orders_text"))
+
+
 def bracket_summary(spark: SparkSession, tables: str) -> DataFrame:
     return reports.bracket_summary(src.purchases(spark, tables))
 

@@ -42,3 +42,23 @@ def test_ab_tiles_without_p_value(spark):
     row = exp_ops.ab_significance(exposures, "31-50%", "31-50%").select(
         F.coalesce(fixed_text(F.col("p_value"), 4), F.lit("N/A")).alias("t")).collect()[0]
     assert row["t"] == "N/A"
+
+
+def test_best_bracket_banner(spark, sf001):
+    best = reports.best_bracket_infinite_zero(
+        reports.bracket_metrics_lenient(src.purchases(spark, sf001))).collect()[0]
+    banner = orders.formatted_best_bracket(spark, sf001).collect()[0]
+    roi = best["roi_proxy"]
+    want = "infx" if roi == float("inf") else f"{half_even(roi, 2)}x"
+    assert (banner["discount_bracket"], banner["roi_text"], banner["orders_text"]) == (
+        best["discount_bracket"], want, str(best["orders"]))
+
+
+def test_best_bracket_banner_without_free_bracket(spark):
+    from pyspark.sql import functions as F
+    from promolens.functions.display import roi_text
+    from .fixtures import tables
+    tx = tables(spark)[0].where("discount_percent > 0")
+    best = reports.best_bracket_infinite_zero(reports.bracket_metrics_lenient(tx))
+    row = best.select("discount_bracket", roi_text(F.col("roi_proxy"))).collect()[0]
+    assert tuple(row) == ("1-10%", "8.00x")
