@@ -98,6 +98,7 @@ def test_by_campaign(exposures):
 def test_violation_rules(spark):
     from promolens.schema import CAMPAIGNS, EXPOSURES
     from .fixtures import CAMPAIGN_ROWS
+    # Made-up exposure rows, each breaking one or more rules.
     exp = spark.createDataFrame([
         (1, None, "0%", None, 5, None, None),
         (1, None, "1–10%", 10, None, None, None),

@@ -62,6 +62,7 @@ def test_best_bracket_rules(data):
 
 
 def test_best_bracket_tie_goes_to_first_label(spark):
+    # Made-up bracket rows with a tie on ROI.
     metrics = spark.createDataFrame([("21-30%", 2.0, 1), ("1-10%", 2.0, 5), ("0%", None, 3)],
                                     "discount_bracket string, roi_proxy double, orders bigint")
     assert reports.best_bracket(metrics).collect()[0]["discount_bracket"] == "1-10%"
@@ -136,6 +137,7 @@ def test_attribution_reproduces_campaigns(data):
 def test_calendar_skips_bad_dates(spark):
     from .fixtures import CAMPAIGN_ROWS, d
     from promolens.schema import CAMPAIGNS
+    # Made-up campaigns with a missing end, reversed dates and a one-day run.
     bad = CAMPAIGN_ROWS + [(4, "Flash", d("2024-03-05"), None, None),
                            (5, "Flash", d("2024-03-09"), d("2024-03-07"), None),
                            (6, "Flash", d("2024-03-09"), d("2024-03-09"), None)]
@@ -156,6 +158,7 @@ def test_reprice_reproduces_final_prices(data):
 
 
 def test_reprice_rounds_half_away_from_zero(spark):
+    # Made-up orders whose repriced value ends in exactly half a cent.
     df = spark.createDataFrame([(1, Decimal("0.05"), 50, Decimal("0.02")), (2, Decimal("10.00"), -5, Decimal("10.50")),
                                 (3, Decimal("0.15"), 50, None)],
                                "order_id bigint, original_price decimal(12,2), discount_percent int, "
