@@ -28,8 +28,12 @@ AWKWARD = [
 ]
 
 
+def _order(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def multiset(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=_order)
 
 
 def test_csv_keeps_text_and_nulls(spark):
@@ -37,7 +41,7 @@ def test_csv_keeps_text_and_nulls(spark):
     path = run_dir(spark, "test-csv")
     write_csv(df, path)
     back = read_csv(spark, path, PURCHASES)
-    assert multiset(back) == sorted(tuple(r) for r in AWKWARD)
+    assert multiset(back) == sorted((tuple(r) for r in AWKWARD), key=_order)
 
 
 def test_csv_reads_by_header_name_and_float_ids(spark):
@@ -173,3 +177,12 @@ def test_batch_reads_csv_under_other_names(spark):
                        "--name", "purchases=transactions"]) == 0
     got = spark.read.parquet(f"{out}/agg_by_discount_bracket").collect()
     assert sum(r["orders"] for r in got) == 8
+
+
+@pytest.mark.parametrize("name", ["purchases", "campaigns", "exposures"])
+def test_csv_round_trip_of_odd_tables(spark, odd, name):
+    from promolens.schema import SCHEMAS
+    df = src.read_table(spark, odd, name)
+    path = run_dir(spark, f"test-csv-{name}")
+    write_csv(df, path)
+    assert multiset(read_csv(spark, path, SCHEMAS[name])) == multiset(df)
