@@ -18,11 +18,6 @@ from promolens.functions.money import ratio
 from promolens.functions.stats import two_proportion_ztest, two_sided_p
 from promolens.operators.filters import filter_exposures
 
-ZTEST_COLUMNS = ["bracket_a", "bracket_b", "impressions_a", "conversions_a", "impressions_b",
-                 "conversions_b", "cr_a", "cr_b", "p_pool", "se", "z"]
-SIGNIFICANCE_COLUMNS = ZTEST_COLUMNS + ["p_value", "significant"]
-
-
 def conversion_by_campaign_bracket(exposures: DataFrame) -> DataFrame:
     """Impressions, conversions and conversion rate per (campaign, variant
     text as stored); the rate is null without impressions."""

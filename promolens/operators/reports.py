@@ -21,10 +21,6 @@ from promolens.operators.filters import filter_discount
 
 GMV_TYPE = "decimal(22,2)"
 
-BRACKET_METRIC_COLUMNS = ["discount_bracket", "orders", "gmv", "original", "discount_cost",
-                          "discount_per_order", "gmv_per_order", "roi_proxy"]
-
-
 def with_bracket(purchases: DataFrame, lenient: bool = False) -> DataFrame:
     """Orders with their discount bracket and the discount amount taken from
     the two prices (negative when the order paid above list price)."""

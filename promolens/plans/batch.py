@@ -24,9 +24,6 @@ from promolens.session import build_session, run_dir
 from promolens.sources.parquet import write_parquet
 from promolens.sources.tables import load_dataset
 
-OUTPUTS = ("agg_by_discount_bracket", "agg_by_campaign", "exposures_by_campaign_bracket")
-
-
 def run_batch(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet",
               names: Mapping[str, str] | None = None) -> DataFrame:
     """Write the bracket, campaign and conversion aggregates under

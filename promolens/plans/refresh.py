@@ -82,7 +82,9 @@ def write_clustered(data: Dataset, target_of) -> None:
 def refresh(spark: SparkSession, data: Dataset, target: str) -> DataFrame:
     """Replace the serving tables under ``target`` with ``data``.
 
-    Returns one row per table with the number of rows now served.
+    Returns one row per table with the number of rows now served.  One
+    refresh runs at a time per target (the schedule guarantees it); two at
+    once could both pick the same spare slot.
     """
     target = target.rstrip("/")
     live = current_slots(spark, target)
