@@ -73,6 +73,26 @@ def with_campaign(purchases: DataFrame, campaigns: DataFrame) -> DataFrame:
             .select(*PURCHASE_COLUMNS, "campaign_type", "start_date", "end_date", "name"))
 
 
+def campaign_orders(campaigns: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every campaign with each of its orders; a campaign without orders
+    appears once with null order columns, and orders without a known
+    campaign do not appear.
+
+    A campaign-preserving outer join cannot broadcast the orders side, and
+    shuffling orders by campaign would send a hot campaign to one task.  So
+    orders meet the (size-checked, broadcast) campaigns in an inner join,
+    and the campaigns that drew no order are added from an anti join
+    against the distinct campaign ids seen on orders, a small aggregate.
+    """
+    order_cols = [c for c in PURCHASE_COLUMNS if c != "campaign_id"]
+    matched = lookup_join(purchases, campaigns, "campaign_id", "inner")
+    seen = purchases.select("campaign_id").where(F.col("campaign_id").isNotNull()).distinct()
+    unmatched = campaigns.join(seen, "campaign_id", "left_anti")
+    padded = unmatched.select(*campaigns.columns,
+                              *[F.lit(None).cast(purchases.schema[c].dataType).alias(c) for c in order_cols])
+    return matched.select(*campaigns.columns, *order_cols).unionByName(padded)
+
+
 def enrich_exposures(exposures: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Exposure rows with campaign type and dates refreshed from the
     campaigns table; unknown campaigns get nulls."""

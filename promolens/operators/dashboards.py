@@ -18,9 +18,10 @@ from promolens.functions.brackets import discount_bracket, discount_bracket_leni
 from promolens.operators import experiments as exp_ops
 from promolens.operators.filters import (DateLike, Filters, apply_filters, campaign_predicate,
                                          category_predicate, date_predicate, filter_exposures)
-from promolens.operators.reports import (best_label, best_rank, best_roi,
-                                         bracket_totals, infinite_zero_roi, kpi_columns,
-                                         metrics_from_totals, sum_totals)
+from promolens.operators.reports import (best_bracket_infinite_zero, best_label, best_rank,
+                                         best_roi, bracket_totals, infinite_zero_roi, kpi_columns,
+                                         kpis_from_totals, metrics_from_totals, sum_totals,
+                                         with_bracket)
 
 _ONE = "_one"
 
@@ -68,6 +69,28 @@ def dashboard_report(purchases: DataFrame, exposures: DataFrame | None, filters:
     return out.select("orders", "gmv", "aov", "avg_discount_pct", "best_bracket", "best_roi", *ab_cols)
 
 
+def dashboard_frames(purchases: DataFrame, exposures: DataFrame | None, filters: Filters,
+                     a: str | None = None, b: str | None = None,
+                     alpha: float = 0.05) -> dict[str, DataFrame]:
+    """Everything the main dashboard draws for one filter state, as named
+    lazy frames for a presentation layer: ``orders`` (the kept rows with
+    lenient bracket and discount amount, for the table and the download),
+    ``kpis``, ``brackets``, ``best`` and, when exposures are given and
+    usable, ``ab``.  Nothing runs until a frame is read."""
+    kept = apply_filters(purchases, filters)
+    totals = bracket_totals(kept, discount_bracket_lenient)
+    frames = {
+        "orders": with_bracket(kept, lenient=True),
+        "kpis": kpis_from_totals(totals),
+        "brackets": metrics_from_totals(totals, "order_ids"),
+        "best": best_bracket_infinite_zero(metrics_from_totals(totals, "order_ids")),
+    }
+    if exposures is not None:
+        frames["ab"] = exp_ops.ab_significance(filter_exposures(exposures, filters.campaign_ids),
+                                               a, b, alpha=alpha)
+    return frames
+
+
 def database_dashboard_report(purchases: DataFrame, start: DateLike = None, end: DateLike = None,
                               categories: Sequence[str] | None = None,
                               campaign_ids: Sequence[int] = ()) -> DataFrame:

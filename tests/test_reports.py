@@ -231,3 +231,26 @@ def test_display_text(spark):
     df = spark.createDataFrame([(1234567.5, 0.01515, 8.0), (2.5, 0.0, float("inf"))], "v double, r double, roi double")
     got = df.select(grouped_whole(F.col("v")), percent_text(F.col("r")), roi_text(F.col("roi"))).collect()
     assert [tuple(r) for r in got] == [("1,234,568", "1.52%", "8.00x"), ("2", "0.00%", "infx")]
+
+
+def test_campaign_orders_keeps_every_campaign(data):
+    tx, camp, _ = data
+    rows = camp_ops.campaign_orders(camp, tx).collect()
+    by_campaign = {}
+    for r in rows:
+        by_campaign.setdefault(r["campaign_id"], []).append(r["order_id"])
+    assert {k: sorted(v, key=lambda x: (x is None, x)) for k, v in by_campaign.items()} == {
+        1: [2, 4], 2: [3, 5], 3: [None]}
+    assert camp_ops.campaign_orders(camp, tx).columns[:5] == camp.columns
+
+
+def test_dashboard_frames_agree_with_the_report(data):
+    from promolens.operators import dashboards
+    tx, _, exp = data
+    state = Filters(start="2024-03-01", end="2024-03-31", campaign_ids=[1, 2])
+    frames = dashboards.dashboard_frames(tx, exp, state)
+    report = dashboards.dashboard_report(tx, exp, state).collect()[0]
+    assert frames["kpis"].collect()[0]["orders"] == report["orders"] == frames["orders"].count()
+    best = frames["best"].collect()[0]
+    assert (best["discount_bracket"], best["roi_proxy"]) == (report["best_bracket"], report["best_roi"])
+    assert frames["ab"].collect()[0]["p_value"] == pytest.approx(report["p_value"])
