@@ -68,6 +68,11 @@ ORDERS_WITH_CAMPAIGN_SQL = """
 SELECT p.*, c.campaign_type, c.start_date, c.end_date, c.name
 FROM purchases p LEFT JOIN campaigns c ON p.campaign_id = c.campaign_id"""
 
+CAMPAIGN_ORDERS_SQL = """
+SELECT c.*, p.order_id, p.customer_id, p.product_id, p.order_date, p.category,
+       p.original_price, p.discount_percent, p.final_price
+FROM campaigns c LEFT JOIN purchases p ON c.campaign_id = p.campaign_id"""
+
 ENRICH_EXPOSURES_SQL = """
 SELECT e.campaign_id, c.campaign_type, e.discount_bracket, e.impressions, e.conversions,
        c.start_date, c.end_date
@@ -125,6 +130,10 @@ def orders_with_campaign(spark: SparkSession, tables: str) -> DataFrame:
     return camp_ops.with_campaign(src.purchases(spark, tables), src.campaigns(spark, tables))
 
 
+def campaign_orders(spark: SparkSession, tables: str) -> DataFrame:
+    return camp_ops.campaign_orders(src.campaigns(spark, tables), src.purchases(spark, tables))
+
+
 def enrich_exposures(spark: SparkSession, tables: str) -> DataFrame:
     return camp_ops.enrich_exposures(src.exposures(spark, tables), src.campaigns(spark, tables))
 

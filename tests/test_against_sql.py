@@ -36,6 +36,7 @@ CASES = [
     (campaigns.attribute_campaigns, campaigns.ATTRIBUTE_CAMPAIGNS_SQL),
     (campaigns.attributed_campaign_metrics, campaigns.ATTRIBUTED_CAMPAIGN_METRICS_SQL),
     (campaigns.orders_with_campaign, campaigns.ORDERS_WITH_CAMPAIGN_SQL),
+    (campaigns.campaign_orders, campaigns.CAMPAIGN_ORDERS_SQL),
     (campaigns.enrich_exposures, campaigns.ENRICH_EXPOSURES_SQL),
     (campaigns.campaign_names, campaigns.CAMPAIGN_NAMES_SQL),
     (campaigns.campaign_labels, campaigns.CAMPAIGN_LABELS_SQL),

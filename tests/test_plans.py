@@ -63,3 +63,13 @@ def test_batch_scans_orders_once(spark, sf0001, capsys):
     text = plan_text(bracket_and_campaign_totals(src.purchases(spark, sf0001)), capsys)
     scans = [line for line in text.splitlines() if re.match(r"^\(\d+\) Scan parquet", line)]
     assert len(scans) == 1 and "Expand" in text
+
+
+def test_campaign_orders_never_shuffles_orders(spark, sf0001, capsys):
+    tx, camp = src.purchases(spark, sf0001), src.campaigns(spark, sf0001)
+    text = plan_text(camp_ops.campaign_orders(camp, tx), capsys)
+    assert "BroadcastHashJoin" in text
+    # Only distinct campaign ids cross a shuffle; no exchange carries order rows.
+    sections = re.split(r"\n(?=\(\d+\) )", text)
+    exchanged = [sec for sec in sections if re.match(r"\(\d+\) Exchange", sec)]
+    assert exchanged and not any("order_id" in sec.split("Arguments")[0] for sec in exchanged)
