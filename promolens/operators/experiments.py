@@ -201,3 +201,30 @@ def assign_variants(purchases: DataFrame, weights: Sequence[int] = VARIANT_WEIGH
         percent = F.when(pick, value) if percent is None else percent.when(pick, value)
     return ids.select("order_id", bracket.alias("discount_bracket"),
                       percent.cast("int").alias("discount_percent"))
+
+
+def exposure_copy_mismatches(exposures: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign id on exposures: how many rows carry a campaign type,
+    start or end date that differs from the campaigns table (exact text,
+    null-safe), and whether the campaign is known at all.
+
+    Exposure rows are first counted per distinct copied (id, type, start,
+    end), a handful of combinations, so only that small table meets the
+    campaigns table.
+    """
+    copies = (exposures.groupBy("campaign_id", "campaign_type", "start_date", "end_date")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    truth = campaigns.select("campaign_id", F.col("campaign_type").alias("_type"),
+                             F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
+                             F.lit(True).alias("_known"))
+    joined = copies.join(truth, "campaign_id", "left")
+
+    def differs(copied: str, actual: str) -> Column:
+        return F.sum(F.when(~F.col(copied).eqNullSafe(F.col(actual)), F.col("rows")).otherwise(0))
+
+    return (joined.groupBy("campaign_id")
+            .agg(F.sum("rows").alias("rows"),
+                 F.coalesce(F.max("_known"), F.lit(False)).alias("campaign_known"),
+                 differs("campaign_type", "_type").alias("type_mismatches"),
+                 differs("start_date", "_start").alias("start_mismatches"),
+                 differs("end_date", "_end").alias("end_mismatches")))

@@ -117,6 +117,19 @@ SELECT rule, violating_rows FROM (
 
 
 
+EXPOSURE_COPY_MISMATCHES_SQL = """
+SELECT e.campaign_id, count(*) AS rows, bool_or(c.campaign_id IS NOT NULL) AS campaign_known,
+       count(*) FILTER (WHERE e.campaign_type IS DISTINCT FROM c.campaign_type) AS type_mismatches,
+       count(*) FILTER (WHERE e.start_date IS DISTINCT FROM c.start_date) AS start_mismatches,
+       count(*) FILTER (WHERE e.end_date IS DISTINCT FROM c.end_date) AS end_mismatches
+FROM exposures e LEFT JOIN campaigns c ON e.campaign_id = c.campaign_id
+GROUP BY e.campaign_id"""
+
+
+def exposure_copy_mismatches(spark: SparkSession, tables: str) -> DataFrame:
+    return exp_ops.exposure_copy_mismatches(src.exposures(spark, tables), src.campaigns(spark, tables))
+
+
 def conversion_by_campaign_bracket(spark: SparkSession, tables: str) -> DataFrame:
     return exp_ops.conversion_by_campaign_bracket(src.exposures(spark, tables))
 

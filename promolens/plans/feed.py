@@ -87,6 +87,18 @@ def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return quarantined_lines(parse_feed(src.purchase_feed(spark, tables)))
 
 
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, source_file, count(*) AS lines FROM ({QUARANTINED_FEED_LINES_SQL}) q
+GROUP BY reason, source_file"""
+
+
+def feed_quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantined lines per reason and source file, to spot a broken export
+    upstream; only the two key fields are parsed."""
+    bad = quarantined_lines(parse_feed(src.purchase_feed(spark, tables)))
+    return bad.groupBy("reason", "source_file").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def ingest_purchase_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Parses every landed line into a new typed output and quarantine under
     the shared folder; returns the typed rows as written."""

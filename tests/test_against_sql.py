@@ -49,6 +49,7 @@ CASES = [
     (experiments.ab_all_pairs, experiments.AB_ALL_PAIRS_SQL),
     (experiments.ab_by_campaign, experiments.AB_BY_CAMPAIGN_SQL),
     (experiments.exposure_count_violations, experiments.EXPOSURE_COUNT_VIOLATIONS_SQL),
+    (experiments.exposure_copy_mismatches, experiments.EXPOSURE_COPY_MISMATCHES_SQL),
     (dashboards.dashboard_filtered_orders, dashboards.DASHBOARD_FILTERED_ORDERS_SQL),
     (dashboards.filtered_exposures, dashboards.FILTERED_EXPOSURES_SQL),
     (dashboards.filtered_bracket_metrics, dashboards.FILTERED_BRACKET_METRICS_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (feed.lenient_brackets, feed.LENIENT_BRACKETS_SQL),
     (feed.ingest_purchase_feed, feed.INGEST_PURCHASE_FEED_SQL),
     (feed.feed_quarantine, feed.QUARANTINED_FEED_LINES_SQL),
+    (feed.feed_quarantine_summary, feed.QUARANTINE_SUMMARY_SQL),
     (batch.batch_discount_report, batch.BATCH_DISCOUNT_REPORT_SQL),
     (refresh.full_refresh, refresh.FULL_REFRESH_SQL),
     (refresh.clustered_layout_write, refresh.CLUSTERED_LAYOUT_WRITE_SQL),
