@@ -57,3 +57,14 @@ def test_feed_ingest_exactly_once(spark, sf0001):
     again = run_feed_ingest(spark, landing, f"{work}/typed", f"{work}/quarantine", f"{work}/checkpoint")
     assert again.count() == good.count()
     assert read_ingested(spark, f"{work}/typed").count() == good.count()
+
+
+def test_command_line_once(spark, sf0001):
+    from promolens.streaming.__main__ import main
+    work = run_dir(spark, "test-stream-cli")
+    land_in_files(src.purchases(spark, sf0001), f"{work}/landing", 2)
+    assert main(["report", "kpis", "--source", f"{work}/landing", "--result", f"{work}/kpis",
+                 "--checkpoint", f"{work}/ck", "--once"]) == 0
+    got = spark.read.parquet(f"{work}/kpis")
+    expected = reports.kpis(src.purchases(spark, sf0001))
+    assert_same(rows_of_spark(got), rows_of_spark(expected), expected.columns)
