@@ -1,5 +1,7 @@
 """Daily full reload of the serving tables, and the clustered layout.
 
+Readers use ``promolens.sources.serving`` (or ``load_dataset(..., "serving")``).
+
 The serving copy of each table lives in two slots.  A refresh rewrites the
 slot readers are *not* using, then appends one manifest row per table that
 makes the new slot current.  Readers resolve the current slot through the
@@ -18,58 +20,19 @@ import datetime as dt
 import sys
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from promolens.schema import SCHEMAS, Dataset, conform
+from promolens.schema import Dataset
 from promolens.session import build_session, run_dir
 from promolens.sources.parquet import (ORDER_MONTH, write_exposures_clustered, write_parquet,
                                        write_purchases_clustered)
-from promolens.sources.tables import is_missing, load_dataset
+from promolens.sources.serving import MANIFEST, SLOTS, current_slots, read_current, slot_path
+from promolens.sources.tables import load_dataset
 
-MANIFEST = "_manifest"
-SLOTS = ("a", "b")
 TABLES = ("purchases", "campaigns", "exposures")
 
 
-def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{target}/{MANIFEST}")
-    except AnalysisException as error:
-        if is_missing(error):
-            return None
-        raise
-
-
-def current_slots(spark: SparkSession, target: str) -> dict[str, str]:
-    """The live slot of each table (tables never refreshed are absent)."""
-    manifest = _manifest(spark, target)
-    if manifest is None:
-        return {}
-    latest = (manifest.groupBy("table_name")
-              .agg(F.max_by("slot", "committed_at").alias("slot")).collect())
-    return {r["table_name"]: r["slot"] for r in latest}
-
-
-def slot_path(target: str, table: str, slot: str) -> str:
-    return f"{target}/{table}/slot={slot}"
-
-
-def read_current(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """The live copy of one serving table, in its declared types."""
-    slot = current_slots(spark, target).get(table)
-    if slot is None:
-        raise FileNotFoundError(f"{table} has never been refreshed under {target}")
-    df = spark.read.parquet(slot_path(target, table, slot))
-    if ORDER_MONTH in df.columns:
-        # Keep the month folder column so date filters prune whole months.
-        schema = T.StructType(SCHEMAS[table].fields + [T.StructField(ORDER_MONTH, T.StringType())])
-        return conform(df, schema)
-    return conform(df, SCHEMAS[table])
-
-
 def write_clustered(data: Dataset, target_of) -> None:
     """Lay the tables out for lookups: orders by month folder and campaign,
     exposures by campaign.  ``target_of(table)`` gives each output path."""
@@ -149,3 +112,7 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+__all__ = ["MANIFEST", "SLOTS", "current_slots", "read_current", "refresh", "slot_path",
+           "write_clustered"]

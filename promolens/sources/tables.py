@@ -49,8 +49,10 @@ def load_dataset(spark: SparkSession, source: str, fmt: str = "parquet",
 
     ``fmt`` is ``parquet`` (``<source>/<name>.parquet``), ``csv``
     (``<source>/<name>.csv``, read by header name), ``catalog`` (``source``
-    is a ``catalog.schema`` prefix) or ``jdbc`` (``source`` is a JDBC URL;
-    ``options`` carries user, password and driver).  ``names`` maps a table
+    is a ``catalog.schema`` prefix), ``jdbc`` (``source`` is a JDBC URL;
+    ``options`` carries user, password and driver) or ``serving`` (the
+    current slots of a refreshed serving folder, whose orders keep their
+    ``order_month`` column for month pruning).  ``names`` maps a table
     to the name it is stored under, e.g. ``{"purchases": "transactions"}``.
     Purchases and campaigns are required.  Exposures is optional unless
     ``require_exposures``: only "not found" counts as absent, any other
@@ -58,8 +60,10 @@ def load_dataset(spark: SparkSession, source: str, fmt: str = "parquet",
     """
     from promolens.sources import csv as csv_source
     from promolens.sources import jdbc as jdbc_source
+    from promolens.sources import serving
 
     stored = {**{t: t for t in SCHEMAS}, **dict(names or {})}
+    slots = serving.current_slots(spark, source) if fmt == "serving" else {}
 
     def read(name: str) -> DataFrame:
         where = stored[name]
@@ -69,6 +73,10 @@ def load_dataset(spark: SparkSession, source: str, fmt: str = "parquet",
             df = csv_source.read_csv(spark, f"{source.rstrip('/')}/{where}.csv", SCHEMAS[name])
         elif fmt == "catalog":
             df = conform(spark.table(f"{source}.{where}"), SCHEMAS[name])
+        elif fmt == "serving":
+            if where not in slots:
+                raise AnalysisException(message=f"serving table {where} does not exist under {source}")
+            df = serving.read_current(spark, source, where, slots)
         elif fmt == "jdbc":
             raw = jdbc_source.read_jdbc(spark, source, where, jdbc_source.SPLIT_COLUMNS.get(name),
                                         properties=options)

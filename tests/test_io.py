@@ -186,3 +186,22 @@ def test_csv_round_trip_of_odd_tables(spark, odd, name):
     path = run_dir(spark, f"test-csv-{name}")
     write_csv(df, path)
     assert multiset(read_csv(spark, path, SCHEMAS[name])) == multiset(df)
+
+
+def test_dashboards_read_the_serving_layout(spark, sf0001, capsys):
+    from promolens.operators import dashboards
+    from promolens.operators.filters import Filters
+    target = run_dir(spark, "test-serving")
+    refresh.refresh(spark, load_dataset(spark, sf0001), target)
+    served = load_dataset(spark, target, "serving")
+    state = Filters(start="2025-03-01", end="2025-05-31", categories=["Shoes", "Apparel"])
+    report = dashboards.dashboard_report(served.purchases, served.exposures, state)
+    capsys.readouterr()
+    report.explain()
+    assert "PartitionFilters: [isnotnull(order_month" in capsys.readouterr().out
+    source = load_dataset(spark, sf0001)
+    expected = dashboards.dashboard_report(source.purchases, source.exposures, state)
+    assert multiset(report) == multiset(expected)
+    without_exposures = run_dir(spark, "test-serving-empty")
+    with pytest.raises(AnalysisException):
+        load_dataset(spark, without_exposures, "serving")
