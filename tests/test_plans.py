@@ -73,3 +73,16 @@ def test_campaign_orders_never_shuffles_orders(spark, sf0001, capsys):
     sections = re.split(r"\n(?=\(\d+\) )", text)
     exchanged = [sec for sec in sections if re.match(r"\(\d+\) Exchange", sec)]
     assert exchanged and not any("order_id" in sec.split("Arguments")[0] for sec in exchanged)
+
+
+def test_dashboard_reads_each_table_once(spark, sf0001, capsys):
+    from promolens.operators import dashboards
+    from promolens.operators.filters import Filters
+    tx, exp = src.purchases(spark, sf0001), src.exposures(spark, sf0001)
+    report = dashboards.dashboard_report(tx, exp, Filters(start="2025-03-01", end="2025-06-30"))
+    text = plan_text(report, capsys)
+    scans = [line for line in text.splitlines() if re.match(r"^\(\d+\) Scan parquet", line)]
+    locations = [line for line in text.splitlines() if line.startswith("Location:")]
+    assert len(scans) == 2
+    assert sum("purchases" in line for line in locations) == 1
+    assert sum("exposures" in line for line in locations) == 1
