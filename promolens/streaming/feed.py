@@ -23,9 +23,15 @@ def start_feed_ingest(feed: DataFrame, typed_path: str, quarantine_path: str, ch
     in exactly one output exactly once.
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        good, bad = split_feed(batch)
-        good.write.mode("overwrite").parquet(f"{typed_path}/{BATCH}={epoch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH}={epoch_id}")
+        # A micro-batch is bounded by the files-per-trigger limit, so it is
+        # kept for its two writes instead of reading the landed files twice.
+        batch.persist()
+        try:
+            good, bad = split_feed(batch)
+            good.write.mode("overwrite").parquet(f"{typed_path}/{BATCH}={epoch_id}")
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH}={epoch_id}")
+        finally:
+            batch.unpersist()
 
     writer = (feed.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
