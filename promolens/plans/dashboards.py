@@ -20,8 +20,13 @@ from promolens.sources.csv import read_csv, write_csv
 def export_filtered_orders_to(purchases: DataFrame, filters: Filters, path: str,
                               single_file: bool = False) -> DataFrame:
     """Write the kept orders with lenient bracket and discount amount as
-    UTF-8 CSV with a header (replacing an earlier export at ``path``) and
-    return the rows as read back from it."""
+    UTF-8 CSV (replacing an earlier export at ``path``) and return the rows
+    as read back from it.
+
+    The export is a folder of part files written in parallel, each with the
+    header line; ``single_file=True`` funnels a small export through one
+    task into one file.  No kept order gives one file holding the header.
+    """
     kept = with_bracket(apply_filters(purchases, filters), lenient=True)
     write_csv(kept, path, single_file=single_file)
     return read_csv(kept.sparkSession, path, EXPORTED_ORDERS)
