@@ -1,10 +1,13 @@
 """Every runnable report against its DuckDB statement, on two table folders."""
 
+import os
+
 import pytest
 
 from promolens.plans import batch, campaigns, dashboards, experiments, feed, io, orders, refresh, sql, streams
 
 from .compare import assert_same, duck, rows_of_duck, rows_of_spark
+from .conftest import data_root
 
 CASES = [
     (orders.bracket_metrics, orders.BRACKET_METRICS_SQL),
@@ -80,8 +83,6 @@ CASES = [
 @pytest.mark.parametrize("plan,statement", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, plan, statement, folder):
-    from .conftest import data_root
-    import os
     tables = os.path.join(data_root(), folder)
     df = plan(spark, tables)
     assert_same(rows_of_spark(df), rows_of_duck(duck(tables), statement), df.columns)
