@@ -205,3 +205,13 @@ def test_dashboards_read_the_serving_layout(spark, sf0001, capsys):
     without_exposures = run_dir(spark, "test-serving-empty")
     with pytest.raises(AnalysisException):
         load_dataset(spark, without_exposures, "serving")
+
+
+def test_report_command_line(spark, sf0001):
+    from promolens.plans.__main__ import main, reports
+    known = reports()
+    assert {"bracket_metrics", "campaign_revenue", "streaming_kpis"} <= set(known)
+    assert "jdbc_round_trip" not in known
+    out = run_dir(spark, "test-report-cli")
+    assert main(["campaign_revenue", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == src.campaigns(spark, sf0001).count()
