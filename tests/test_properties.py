@@ -4,9 +4,12 @@ Each property draws a whole batch of values and checks it with one Spark
 job, so a few examples cover thousands of values.
 """
 
+import math
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -102,3 +105,73 @@ def test_text_brackets_truncate(spark, values):
                     discount_bracket(F.col("x").cast("bigint"))).collect()
     for v, row in zip(values, got):
         assert row[0] == py_bracket(int(v)) == row[1], v
+
+
+def py_ztest(na, xa, nb, xb):
+    cr_a = xa / na if na else 0.0
+    cr_b = xb / nb if nb else 0.0
+    p_pool = (xa + xb) / (na + nb) if na + nb else None
+    se = None
+    if na and nb:
+        var = p_pool * (1 - p_pool) * (1 / na + 1 / nb)
+        se = math.sqrt(var) if var >= 0 else None
+    z = (cr_a - cr_b) / se if se else None
+    p = math.erfc(abs(z) / math.sqrt(2)) if z is not None else None
+    return cr_a, cr_b, z, p
+
+
+counts = st.tuples(st.integers(0, 5000), st.integers(0, 400))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["0%", "1-10%", "11-20%"]), counts), min_size=1, max_size=60))
+def test_ab_significance_matches_python(spark, rows):
+    from promolens.operators.experiments import ab_significance
+    from promolens.schema import EXPOSURES
+    # Made-up exposure rows: variant, impressions and conversions per row.
+    data = [(1, None, b, n, min(x, n), None, None) for b, (n, x) in rows]
+    got = ab_significance(spark.createDataFrame(data, EXPOSURES), "0%", "1-10%").collect()[0]
+    na = sum(r[3] for r in data if r[2] == "0%")
+    xa = sum(r[4] for r in data if r[2] == "0%")
+    nb = sum(r[3] for r in data if r[2] == "1-10%")
+    xb = sum(r[4] for r in data if r[2] == "1-10%")
+    cr_a, cr_b, z, p = py_ztest(na, xa, nb, xb)
+    assert (got["impressions_a"], got["conversions_a"], got["impressions_b"], got["conversions_b"]) == (na, xa, nb, xb)
+    assert got["cr_a"] == pytest.approx(cr_a) and got["cr_b"] == pytest.approx(cr_b)
+    if z is None:
+        assert got["z"] is None and got["p_value"] is None
+    else:
+        assert got["z"] == pytest.approx(z, rel=1e-9, abs=1e-12)
+        assert abs(got["p_value"] - p) < 1e-6
+
+
+order_rows = st.tuples(
+    st.one_of(st.none(), st.integers(-10, 95)),
+    st.one_of(st.none(), cents.filter(lambda c: abs(c) < 10**6)),
+    st.one_of(st.none(), cents.filter(lambda c: abs(c) < 10**6)))
+
+
+@SETTINGS
+@given(st.lists(order_rows, min_size=1, max_size=200))
+def test_bracket_metrics_match_python(spark, rows):
+    from promolens.operators.reports import bracket_metrics
+    from promolens.schema import PURCHASES
+    import datetime as dt
+    # Made-up orders: percent, list price and paid price, any of them missing.
+    data = [(i, 1, 1, dt.date(2025, 1, 1), "x", o, p, f, None) for i, (p, o, f) in enumerate(rows)]
+    got = {r["discount_bracket"]: r for r in bracket_metrics(spark.createDataFrame(data, PURCHASES)).collect()}
+    groups = {}
+    for _, _, _, _, _, o, p, f, _ in data:
+        groups.setdefault(py_bracket(p) if p is not None else "31-50%", []).append((o, f))
+    assert set(got) == set(groups)
+    for label, members in groups.items():
+        finals = [f for _, f in members if f is not None]
+        originals = [o for o, _ in members if o is not None]
+        costs = [o - f for o, f in members if o is not None and f is not None]
+        row = got[label]
+        assert row["orders"] == len(members)
+        assert row["gmv"] == (sum(finals) if finals else None)
+        assert row["original"] == (sum(originals) if originals else None)
+        assert row["discount_cost"] == (sum(costs) if costs else None)
+        if not costs or sum(costs) == 0:
+            assert row["roi_proxy"] is None
