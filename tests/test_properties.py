@@ -175,3 +175,42 @@ def test_bracket_metrics_match_python(spark, rows):
         assert row["discount_cost"] == (sum(costs) if costs else None)
         if not costs or sum(costs) == 0:
             assert row["roi_proxy"] is None
+
+
+day_offsets = st.integers(0, 40)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), day_offsets), st.one_of(st.none(), st.integers(-3, 12))),
+                min_size=1, max_size=12),
+       st.lists(st.tuples(st.integers(-10**6, 10**6), st.one_of(st.none(), st.integers(-2, 55))),
+                min_size=1, max_size=150))
+def test_attribution_matches_python(spark, campaign_specs, orders):
+    import datetime as dt
+    from promolens.operators.campaigns import attribute_campaigns
+    from promolens.schema import CAMPAIGNS, PURCHASES
+    base = dt.date(2025, 1, 1)
+    # Made-up campaigns: a start offset (or none) and a length (negative = reversed dates).
+    campaigns = []
+    for cid, (start, length) in enumerate(campaign_specs, start=100):
+        start_date = base + dt.timedelta(days=start) if start is not None else None
+        end_date = (start_date + dt.timedelta(days=length)
+                    if start_date is not None and length is not None else None)
+        campaigns.append((cid, "Flash", start_date, end_date, None))
+    # Made-up orders: an id and an order day offset (or none).
+    rows = [(oid, 1, 1, base + dt.timedelta(days=d) if d is not None else None, "x", None, 0, None, None)
+            for oid, d in orders]
+    got = attribute_campaigns(spark.createDataFrame(rows, PURCHASES),
+                              spark.createDataFrame(campaigns, CAMPAIGNS)).collect()
+    assert len(got) == len(rows)
+
+    def expected(order_id, day):
+        if day is None:
+            return None
+        active = sorted(c for c, s, e in ((c[0], c[2], c[3]) for c in campaigns)
+                        if s is not None and e is not None and s <= e and s <= day <= e)
+        return active[order_id % len(active)] if active else None
+
+    want = sorted((r[0], str(r[3]), expected(r[0], r[3])) for r in rows)
+    have = sorted((r["order_id"], str(r["order_date"]), r["attributed_campaign_id"]) for r in got)
+    assert have == want
