@@ -214,3 +214,60 @@ def test_attribution_matches_python(spark, campaign_specs, orders):
     want = sorted((r[0], str(r[3]), expected(r[0], r[3])) for r in rows)
     have = sorted((r["order_id"], str(r["order_date"]), r["attributed_campaign_id"]) for r in got)
     assert have == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), cents.filter(lambda c: abs(c) < 10**6)),
+                          st.one_of(st.none(), cents.filter(lambda c: abs(c) < 10**6))),
+                min_size=0, max_size=200))
+def test_kpis_match_python(spark, prices):
+    import datetime as dt
+    from promolens.operators.reports import kpis
+    from promolens.schema import PURCHASES
+    # Made-up orders: list and paid price, either possibly missing.
+    data = [(i, 1, 1, dt.date(2025, 1, 1), "x", o, 0, f, None) for i, (o, f) in enumerate(prices)]
+    got = kpis(spark.createDataFrame(data, PURCHASES)).collect()[0]
+    finals = [f for _, f in prices if f is not None]
+    originals = [o for o, _ in prices if o is not None]
+    s_f = sum(finals, Decimal("0.00"))
+    s_o = sum(originals, Decimal("0.00")) if originals else None
+    assert got["orders"] == len(prices)
+    assert got["gmv"] == s_f
+    assert got["aov"] == (pytest.approx(float(s_f) / len(finals)) if finals else None)
+    want = 100.0 * (1.0 - float(s_f) / float(s_o)) if s_o is not None and s_o > 0 else 0.0
+    assert got["avg_discount_pct"] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+filter_rows = st.tuples(st.one_of(st.none(), st.integers(0, 30)),
+                        st.one_of(st.none(), st.sampled_from(["Shoes", "shoes", " Shoes", "Pantry"])),
+                        st.one_of(st.none(), st.integers(1, 5)))
+
+
+@SETTINGS
+@given(st.lists(filter_rows, min_size=1, max_size=150),
+       st.one_of(st.none(), st.lists(st.sampled_from(["Shoes", "Pantry", "shoes"]), max_size=3)),
+       st.lists(st.integers(1, 6), max_size=3), st.booleans(),
+       st.integers(0, 30), st.integers(0, 30))
+def test_filter_state_matches_python(spark, rows, categories, campaign_ids, keep, start, end):
+    import datetime as dt
+    from promolens.operators.filters import Filters, apply_filters
+    from promolens.schema import PURCHASES
+    base = dt.date(2025, 1, 1)
+    # Made-up orders: day offset, category text and campaign, any possibly missing.
+    data = [(i, 1, 1, base + dt.timedelta(days=d) if d is not None else None, c, None, 0, None, k)
+            for i, (d, c, k) in enumerate(rows)]
+    lo, hi = base + dt.timedelta(days=start), base + dt.timedelta(days=end)
+    state = Filters(start=lo, end=hi, categories=categories, campaign_ids=campaign_ids,
+                    keep_unattributed=keep)
+    got = sorted(r["order_id"] for r in apply_filters(spark.createDataFrame(data, PURCHASES), state).collect())
+
+    def kept(day, category, campaign):
+        if day is None or not lo <= day <= hi:
+            return False
+        if categories is not None and category not in categories:
+            return False
+        if campaign_ids and campaign not in campaign_ids and not (keep and campaign is None):
+            return False
+        return True
+
+    assert got == [r[0] for r in data if kept(r[3], r[4], r[8])]
