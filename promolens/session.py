@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-    return path.removeprefix("file:").rstrip("/")
+    return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
