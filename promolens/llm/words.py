@@ -31,7 +31,7 @@ class Words(NamedTuple):
     text: np.ndarray    # the texts' UTF-8 bytes, one after the other
     start: np.ndarray   # first byte of each word
     end: np.ndarray     # byte after each word
-    hash: np.ndarray    # one 64-bit hash per word, equal for equal lower-cased words
+    hash: np.ndarray    # one 64-bit hash per word, equal for equal words
     first: np.ndarray   # index of each text's first word, and the number of words
 
 
@@ -46,13 +46,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class Splitter:
-    """Cuts texts at separator bytes and hashes the words with A-Z lower-cased."""
+    """Cuts texts at separator bytes and hashes the words, with A-Z lower-cased if ``fold``."""
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, fold: bool = True):
         self.is_word = np.ones(256, bool)
         self.is_word[np.frombuffer(separators, np.uint8)] = False
         lower = np.arange(256)
-        lower[0x41:0x5B] += 0x20
+        if fold:
+            lower[0x41:0x5B] += 0x20
         self.value = np.where(self.is_word, mix(lower.astype(np.uint64) + np.uint64(1)), np.uint64(0))
         self.power = self.inverse = np.ones(1, np.uint64)
 
