@@ -8,6 +8,7 @@ follow each other in doc_id order.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -269,8 +270,13 @@ def read_token_range(spark: SparkSession, path: str, first: int, last: int) -> n
     return np.concatenate(out) if out else np.zeros(0, np.uint32)
 
 
-def tokenized_documents(spark: SparkSession, folder: str, tokenizer_file: str) -> DataFrame:
+def default_tokenizer() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write the documents table as token files and list its documents from them."""
     path = run_dir(spark, "tokens")
-    write_tokens(table(spark, folder, "documents"), path, tokenizer_file, words_apart=True)
+    write_tokens(table(spark, folder, "documents"), path, tokenizer_file or default_tokenizer(), words_apart=True)
     return read_tokens(spark, path, with_ids=False)
