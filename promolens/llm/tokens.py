@@ -52,9 +52,10 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.count = 0
+        self.known = np.zeros(0, np.uint64), np.zeros(0, np.int32)   # hashes in order, and their entries
         self.parts: dict[str, tuple[int, ...]] = {}   # tuples of numbers cost the garbage collector nothing
-        self.look = np.zeros(1 << 22, np.int32)        # entry last seen for the hash's leading bits
+        self.look = np.zeros(1 << 23, np.int32)        # entry last seen for the hash's leading bits
         self.hash = np.zeros(REMEMBERED, np.uint64)    # by entry, from 1
         self.start = np.zeros(REMEMBERED + 1, np.int64)
         self.ids = np.zeros(1 << 20, np.uint32)
@@ -82,26 +83,31 @@ class Encoder:
 
     def _entries(self, words: Words) -> np.ndarray:
         """Each word's entry, encoding the words not seen before."""
-        if len(self.known) + len(words.hash) + 1 >= REMEMBERED:
+        if self.count + len(words.hash) + 1 >= REMEMBERED:
             self._forget()
         if len(words.hash) + 1 >= REMEMBERED:   # one text of that many words
             self.hash, self.start = np.zeros(len(words.hash) + 2, np.uint64), np.zeros(len(words.hash) + 3, np.int64)
-        place = (words.hash >> np.uint64(42)).astype(np.int64)
+        place = (words.hash >> np.uint64(41)).astype(np.int64)
         entry = self.look[place]
         unseen = np.flatnonzero(self.hash[entry] != words.hash)
         if not len(unseen):
             return entry
         hashes, first, back = np.unique(words.hash[unseen], return_index=True, return_inverse=True)
-        at = np.array([self.known.get(h, 0) for h in hashes.tolist()], np.int32)
+        known, entries = self.known
+        place_in = np.searchsorted(known, hashes)
+        old = np.r_[known, np.uint64(0)][place_in] == hashes
+        at = np.where(old, np.r_[entries, np.int32(0)][place_in], 0)
         new = np.flatnonzero(at == 0)
         if len(new):
             where = unseen[first[new]]
             text = words.text.tobytes()
             found = self._encode([text[a:b].decode() for a, b in
                                   zip(words.start[where].tolist(), words.end[where].tolist())])
-            low = len(self.known) + 1
+            low = self.count + 1
+            self.count += len(new)
             at[new] = np.arange(low, low + len(new))
-            self.known.update(zip(hashes[new].tolist(), range(low, low + len(new))))
+            self.known = (np.insert(known, place_in[new], hashes[new]),
+                          np.insert(entries, place_in[new], at[new]))
             self.hash[low:low + len(new)] = hashes[new]
             ends = self.start[low] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
             if ends[-1] > len(self.ids):
@@ -114,7 +120,7 @@ class Encoder:
 
     def _encode(self, words: list[str]) -> list[Sequence[int]]:
         """Ids of single words; plain ASCII words skip the parts of the tokenizer that leave them as they are."""
-        if len(self.parts) > 300_000:
+        if len(self.parts) > 100_000:
             self.parts.clear()
         parts, model = self.parts, self.tokenizer.model
         out, rest = [], []
