@@ -36,6 +36,9 @@ TOP = (1 << 16) - 2
 HOPELESS = 20.0
 #: Documents compared with each other in one block of a large bucket.
 BLOCK = 1000
+#: Bits of the map that marks documents whose full sets are needed.  It stays at 8 MB; more
+#: documents than bits only mean that sets are made which the joins then drop.
+MARKS = 1 << 26
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -134,10 +137,13 @@ def _sketch_batches(words: int) -> Callable:
     return run
 
 
-def _set_batches(words: int) -> Callable:
+def _set_batches(words: int, wanted) -> Callable:
+    """Full shingle sets of the texts whose place is marked in the ``wanted`` bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(WHITESPACE)
+        splitter, bits = Splitter(WHITESPACE), wanted.value
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bits[place >> 5] >> (place & 31)) & 1 == 1))
             at = 0
             for part in splitter.slices(batch.column(1)):
                 sets = shingle_sets(part, words)
@@ -259,8 +265,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                   .where(_likely_pairs(percent)("registers", "registers2", "n", "m")).select("id", "lead"), "pairs")
 
     def full_sets(ids: DataFrame) -> DataFrame:
-        return docs.join(ids.distinct(), "id", "left_semi").mapInArrow(
-            _set_batches(words), StructType([StructField("id", kind), StructField("shingles", BinaryType())]))
+        """Sets of at least the documents in ``ids``, without shuffling any text."""
+        place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+        marks = (ids.select(place.alias("place")).groupBy((F.col("place") / 32).cast("int").alias("word"))
+                 .agg(F.bit_or(F.expr("shiftleft(1, cast(place % 32 as int))")).alias("bits")).toArrow())
+        bitmap = np.zeros(MARKS // 32, np.int32)
+        bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+        return docs.select("id", "text", place.alias("place")).where("id is not null").mapInArrow(
+            _set_batches(words, docs.sparkSession.sparkContext.broadcast(bitmap)),
+            StructType([StructField("id", kind), StructField("shingles", BinaryType())]))
 
     sets = saved(full_sets(pairs.select("id").union(pairs.select("lead"))), "sets")
     links = saved(pairs.join(sets, "id").join(sets.toDF("lead", "shingles2"), "lead")
