@@ -29,11 +29,15 @@ from promolens.session import run_dir
 
 END_ID = 2
 #: Tokens after which a block is closed; a longer document makes a longer block.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: Text encoded in one go, and words remembered from earlier texts.
-SLICE_BYTES, REMEMBERED = 4 << 20, 3_000_000
+SLICE_BYTES, REMEMBERED = 4 << 20, 800_000
 
-_PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:;=-@\[-`{-~]*)")
+#: Letters that no Unicode normalization changes, then ASCII punctuation without apostrophe and ``<``.
+_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:;=-@\[-`{-~]*)")
+#: Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 class Encoder:
@@ -55,7 +59,7 @@ class Encoder:
         self.count = 0
         self.known = np.zeros(0, np.uint64), np.zeros(0, np.int32)   # hashes in order, and their entries
         self.parts: dict[str, tuple[int, ...]] = {}   # tuples of numbers cost the garbage collector nothing
-        self.look = np.zeros(1 << 23, np.int32)        # entry last seen for the hash's leading bits
+        self.look = np.zeros(1 << 21, np.int32)        # entry last seen for the hash's leading bits
         self.hash = np.zeros(REMEMBERED, np.uint64)    # by entry, from 1
         self.start = np.zeros(REMEMBERED + 1, np.int64)
         self.ids = np.zeros(1 << 20, np.uint32)
@@ -87,7 +91,7 @@ class Encoder:
             self._forget()
         if len(words.hash) + 1 >= REMEMBERED:   # one text of that many words
             self.hash, self.start = np.zeros(len(words.hash) + 2, np.uint64), np.zeros(len(words.hash) + 3, np.int64)
-        place = (words.hash >> np.uint64(41)).astype(np.int64)
+        place = (words.hash >> np.uint64(43)).astype(np.int64)
         entry = self.look[place]
         unseen = np.flatnonzero(self.hash[entry] != words.hash)
         if not len(unseen):
@@ -119,8 +123,8 @@ class Encoder:
         return entry
 
     def _encode(self, words: list[str]) -> list[Sequence[int]]:
-        """Ids of single words; plain ASCII words skip the parts of the tokenizer that leave them as they are."""
-        if len(self.parts) > 100_000:
+        """Ids of single words; plain ones go straight to the vocabulary's merges."""
+        if len(self.parts) > 50_000:
             self.parts.clear()
         parts, model = self.parts, self.tokenizer.model
         out, rest = [], []
@@ -133,7 +137,9 @@ class Encoder:
             letters, marks = plain.groups()
             letters = letters.lower()
             if (ids := parts.get(letters)) is None:
-                ids = parts[letters] = tuple([t.id for t in model.tokenize(letters)])
+                spelled = letters if letters.isascii() else \
+                    letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = parts[letters] = tuple([t.id for t in model.tokenize(spelled)])
             if marks:
                 if (more := parts.get(marks)) is None:
                     more = parts[marks] = tuple([t.id for t in model.tokenize(marks)])
@@ -181,7 +187,8 @@ def _blocks(definition, words_apart: bool, end_id: int, names: list[str]) -> Cal
                 while row < len(counts):
                     stop = int(np.searchsorted(first, first[row] + BLOCK - size, "left"))
                     stop = min(max(stop, row + 1), len(counts))
-                    held.append((batch.column(0).slice(at + row, stop - row), closed[first[row]:first[stop]],
+                    # Taking copies the ids, so that the batch with its texts can go.
+                    held.append((batch.column(0).take(pa.array(range(at + row, at + stop))), closed[first[row]:first[stop]],
                                  counts[row:stop]))
                     size += int(first[stop] - first[row])
                     row = stop
@@ -192,6 +199,8 @@ def _blocks(definition, words_apart: bool, end_id: int, names: list[str]) -> Cal
                 at += len(counts)
         if held:
             yield block()
+        held = []
+        pa.default_memory_pool().release_unused()   # the worker lives on between tasks
     return run
 
 
