@@ -19,8 +19,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _record_id(page_id: Column) -> Column:
-    """A fixed URN for a page's record."""
-    h = F.md5(F.concat(F.lit("page "), page_id.cast("string")))
+    """A fixed URN for a page's record; without a page_id it comes from the payload."""
+    h = F.md5(F.concat(F.lit("page "), F.coalesce(page_id.cast("string"), F.col("digest"))))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(h, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
