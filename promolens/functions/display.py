@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 def grouped_whole(value: Column) -> Column:
     """Rounded to a whole number, halves to even, with comma separators
     (``12,345``)."""
-    return F.format_number(F.bround(value.cast("double"), 0), 0)
+    return F.format_number(F.bround(value, 0), 0)
 
 
 def percent_text(rate: Column, places: int = 2) -> Column:
@@ -27,9 +27,10 @@ def fixed_text(value: Column, places: int) -> Column:
 
 def roi_text(roi: Column) -> Column:
     """A ROI proxy as shown next to the best bracket: two decimals and ``x``
-    (``8.00x``); ``infx`` for an infinite ROI."""
+    (``8.00x``); ``infx`` or ``-infx`` for an infinite ROI."""
     finite = F.concat(fixed_text(roi, 2), F.lit("x"))
-    return F.when(roi == F.lit(float("inf")), F.lit("infx")).otherwise(finite)
+    return (F.when(roi == F.lit(float("inf")), F.lit("infx"))
+            .when(roi == F.lit(float("-inf")), F.lit("-infx")).otherwise(finite))
 
 
 def round_doubles(df: DataFrame, places: int = 2) -> DataFrame:

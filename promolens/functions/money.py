@@ -54,9 +54,11 @@ def money_sum(amount: Column, result_type: str = "decimal(22,2)") -> Column:
 
     Spark sums a ``DECIMAL(12,2)`` into a ``DECIMAL(22,2)`` buffer, which is
     too wide for a 64-bit value and so is added with arbitrary-precision
-    arithmetic row by row.  Counting whole cents in a 64-bit integer gives
-    the same exact total at integer speed; ANSI mode turns an overflow
-    (beyond 9.2e16 rupees) into an error rather than a wrong total.
+    arithmetic row by row.  Whole cents in two 64-bit counters, one for the
+    lowest 20 bits and one for the rest, give the same total at integer speed
+    over the whole range of the result.
     """
     cents = (amount * F.lit(100).cast("decimal(3,0)")).cast("bigint")
-    return (F.sum(cents).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(result_type)
+    high = F.sum(F.shiftright(cents, 20)).cast("decimal(20,0)") * F.lit(1 << 20).cast("decimal(7,0)")
+    low = F.sum(cents.bitwiseAND(F.lit((1 << 20) - 1).cast("bigint"))).cast("decimal(20,0)")
+    return ((high + low) * F.lit(Decimal("0.01"))).cast(result_type)

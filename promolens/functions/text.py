@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space trimmed from both ends of a field: ASCII tab, line feed,
-# vertical tab, form feed, carriage return and space, then the Unicode space
+# vertical tab, form feed, carriage return and space, then the next-line control and the Unicode space
 # separators (no-break space, ogham space mark, en quad to hair space,
 # narrow no-break space, medium mathematical space, ideographic space) and
 # the line and paragraph separators.
-EDGE_SPACE = ("\t\n\x0b\x0c\r "
+EDGE_SPACE = ("\t\n\x0b\x0c\r \u0085"
               "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
               "\u202f\u205f\u3000\u2028\u2029")
 

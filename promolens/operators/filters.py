@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 DateLike = dt.date | str | None
 
 
-def _month(value: DateLike) -> str:
-    return str(value)[:7]
+def _month(value: DateLike) -> Column:
+    """The month folder of a date, however its text is written."""
+    return F.date_format(F.lit(value).cast("date"), "yyyy-MM")
 
 
 def date_predicate(df: DataFrame, start: DateLike = None, end: DateLike = None) -> Column:
@@ -33,9 +34,9 @@ def date_predicate(df: DataFrame, start: DateLike = None, end: DateLike = None)
         cond = cond & (F.col("order_date") <= F.lit(end).cast("date"))
     if "order_month" in df.columns:
         if start is not None:
-            cond = cond & (F.col("order_month") >= F.lit(_month(start)))
+            cond = cond & (F.col("order_month") >= _month(start))
         if end is not None:
-            cond = cond & (F.col("order_month") <= F.lit(_month(end)))
+            cond = cond & (F.col("order_month") <= _month(end))
     return cond
 
 

@@ -1,32 +1,15 @@
-"""Join helpers that broadcast only a side of proven size."""
+"""Join helper for small lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A dimension side with at most this many rows is shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def fits_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``side`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so checking a large side stops
-    early instead of reading it whole.
-    """
-    return side.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(facts: DataFrame, dimension: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(facts: DataFrame, dimension: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a large fact table to a small lookup table.
 
-    The lookup side is broadcast when its row count is within ``max_rows``,
-    so the fact side is never shuffled (and its skewed keys, such as the
-    many orders without a campaign, cost nothing).  A larger lookup falls
-    back to a shuffle join that adaptive execution may still re-plan and
-    split for skew.
+    Spark broadcasts the lookup side where its size in bytes allows, so the fact
+    side is not shuffled; a larger lookup becomes a shuffle join that adaptive
+    execution splits where keys are skewed.
     """
-    side = F.broadcast(dimension) if fits_broadcast(dimension, max_rows) else dimension
-    return facts.join(side, on, how)
+    return facts.join(dimension, on, how)

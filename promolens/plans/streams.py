@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,20 +22,15 @@ STREAMING_CONVERSION_BY_CAMPAIGN_BRACKET_SQL = CONVERSION_BY_CAMPAIGN_BRACKET_SQ
 STREAMING_FEED_INGEST_SQL = INGEST_PURCHASE_FEED_SQL
 
 
-def stream_source(tables: str, table: str) -> tuple[str, str | None]:
-    """Folder and file filter through which a table's files arrive: its own
-    folder when the table is stored as one, else the tables folder limited
-    to the table's file."""
-    path = table_path(tables, table)
-    if "://" in path or os.path.isdir(path):
-        return path, None
-    return os.path.dirname(path), os.path.basename(path)
+def stream_source(tables: str, table: str) -> str:
+    """Where a table's files arrive.  A pattern that only the table matches
+    works for a single file and for a folder of files, on any file system."""
+    return re.sub(r"t$", "[t]", table_path(tables, table))
 
 
 def _run(spark: SparkSession, tables: str, report: str, table: str) -> DataFrame:
     out = run_dir(spark, f"streaming_{report}")
-    folder, glob = stream_source(tables, table)
-    return run_report(spark, report, folder, f"{out}/result", f"{out}/checkpoint", file_glob=glob)
+    return run_report(spark, report, stream_source(tables, table), f"{out}/result", f"{out}/checkpoint")
 
 
 def streaming_bracket_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,6 +51,5 @@ def streaming_conversion_by_campaign_bracket(spark: SparkSession, tables: str) -
 
 def streaming_feed_ingest(spark: SparkSession, tables: str) -> DataFrame:
     out = run_dir(spark, "streaming_feed_ingest")
-    folder, glob = stream_source(tables, "purchase_feed")
-    return run_feed_ingest(spark, folder, f"{out}/typed", f"{out}/quarantine", f"{out}/checkpoint",
-                           file_glob=glob)
+    return run_feed_ingest(spark, stream_source(tables, "purchase_feed"), f"{out}/typed", f"{out}/quarantine",
+                           f"{out}/checkpoint")

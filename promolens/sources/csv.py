@@ -25,15 +25,19 @@ _OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+MAX_RECORDS_PER_FILE = 1_000_000
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace ``path`` with ``df`` as UTF-8 CSV, one header line per file.
 
     ``single_file`` funnels everything through one task and is meant for
-    small exports only.
+    small exports only.  Text may hold line breaks, so a file is read by one
+    task; ``MAX_RECORDS_PER_FILE`` keeps files small enough for that.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
+    out = df.repartition(1) if single_file else df
+    writer = out.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""')
+    (writer if single_file else writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)).csv(path)
 
 
 # Stand-in the parser gives a quoted empty field (``""``), so that empty
@@ -60,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     fraction; other values that do not parse become null; a declared column
     the file lacks is null.
     """
-    raw = (spark.read.options(**_OPTIONS).option("inferSchema", "false")
+    raw = (spark.read.options(**_OPTIONS).option("inferSchema", "false").option("multiLine", "true")
            .option("emptyValue", _EMPTY_TEXT).csv(path))
     have = {c.lower(): c for c in raw.columns}
     cols = []

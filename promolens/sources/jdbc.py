@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 
 from promolens.schema import SCHEMAS, conform
 
-# Column types for created tables: text as VARCHAR so that pushed-down
-# string filters compare like with like.
-CREATE_COLUMN_TYPES = {
-    "purchases": "category VARCHAR(4000)",
-    "campaigns": "campaign_type VARCHAR(400), name VARCHAR(4000)",
-    "exposures": "campaign_type VARCHAR(400), discount_bracket VARCHAR(100)",
-}
-
 SPLIT_COLUMNS = {"purchases": "order_id", "campaigns": "campaign_id", "exposures": "campaign_id"}
 
 # Indexes the database-backed dashboard relies on for its date and campaign filters.
@@ -34,12 +26,10 @@ INDEX_STATEMENTS = (
 )
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
-               column_types: str | None = None) -> None:
-    """Replace database table ``table`` with ``df``."""
+def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
+    """Replace database table ``table`` with ``df``; text columns get the
+    database's own type for text of any length."""
     writer = df.write.mode("overwrite").format("jdbc").option("url", url).option("dbtable", table)
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
@@ -78,7 +68,7 @@ def replace_and_read_back(spark: SparkSession, tables: Mapping[str, DataFrame],
     range-split parallel reads, typed by its declared schema."""
     out = {}
     for name, df in tables.items():
-        write_jdbc(df, url, name, properties, CREATE_COLUMN_TYPES.get(name))
+        write_jdbc(df, url, name, properties)
     for name in tables:
         raw = read_jdbc(spark, url, name, SPLIT_COLUMNS.get(name), num_partitions, properties)
         lowered = raw.select(*[F.col(c).alias(c.lower()) for c in raw.columns])

@@ -11,7 +11,7 @@ ORDER_MONTH = "order_month"
 def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace ``path`` with ``df``.  ``single_file`` is for small aggregates
     (a few rows per report), never for row-level data."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").parquet(path)
 
 

@@ -21,9 +21,9 @@ MANIFEST = "_manifest"
 SLOTS = ("a", "b")
 
 
-def _is_missing(error: AnalysisException) -> bool:
-    cond = (error.getCondition() or "") if hasattr(error, "getCondition") else ""
-    return cond in {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"} or "does not exist" in str(error)
+def is_missing(error: AnalysisException) -> bool:
+    """True when an analysis error means the table or path does not exist."""
+    return error.getCondition() in {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
 
 
 def manifest(spark: SparkSession, target: str) -> DataFrame | None:
@@ -31,7 +31,7 @@ def manifest(spark: SparkSession, target: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{target.rstrip('/')}/{MANIFEST}")
     except AnalysisException as error:
-        if _is_missing(error):
+        if is_missing(error):
             return None
         raise
 

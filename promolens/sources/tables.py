@@ -36,12 +36,6 @@ def purchase_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "purchase_feed")
 
 
-def is_missing(error: AnalysisException) -> bool:
-    """True when an analysis error means the table or path does not exist."""
-    cond = (error.getCondition() or "") if hasattr(error, "getCondition") else ""
-    return cond in {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"} or "does not exist" in str(error)
-
-
 def load_dataset(spark: SparkSession, source: str, fmt: str = "parquet",
                  require_exposures: bool = False, names: Mapping[str, str] | None = None,
                  options: Mapping[str, str] | None = None) -> Dataset:
@@ -89,9 +83,10 @@ def load_dataset(spark: SparkSession, source: str, fmt: str = "parquet",
     tx = read("purchases")
     camp = read("campaigns")
     try:
-        exp = read("exposures")
+        unserved = fmt == "serving" and stored["exposures"] not in slots
+        exp = None if unserved and not require_exposures else read("exposures")
     except AnalysisException as error:
-        if require_exposures or not is_missing(error):
+        if require_exposures or not serving.is_missing(error):
             raise
         exp = None
     return Dataset(tx, camp, exp)
