@@ -53,17 +53,6 @@ def exposure_brackets(exposures: DataFrame, campaign_ids: Sequence[int] = ()) ->
         F.row_number().over(Window.orderBy("discount_bracket")).cast("int").alias("position"))
 
 
-def default_pair(exposures: DataFrame, campaign_ids: Sequence[int] = ()) -> tuple[str | None, str | None]:
-    """The first two variants in text order (the same one twice when there is
-    only one).  Reads back two short strings."""
-    rows = (exposure_brackets(exposures, campaign_ids)
-            .where(F.col("position") <= 2).orderBy("position").collect())
-    if not rows:
-        return None, None
-    first = rows[0]["discount_bracket"]
-    return first, rows[1]["discount_bracket"] if len(rows) > 1 else first
-
-
 def _with_ztest(df: DataFrame, keep: list[str]) -> DataFrame:
     stats = two_proportion_ztest("impressions_a", "conversions_a", "impressions_b", "conversions_b")
     return df.select(*keep, "impressions_a", "conversions_a", "impressions_b", "conversions_b",
@@ -76,31 +65,43 @@ def _with_significance(df: DataFrame, alpha: float) -> DataFrame:
             .withColumn("significant", F.col("p_value") < F.lit(float(alpha))))
 
 
-def _variant_sums(variant: str | None, suffix: str) -> list[Column]:
-    hit = F.col("discount_bracket") == F.lit(variant)
+def _variant_sums(hit: Column, suffix: str) -> list[Column]:
     return [F.coalesce(F.sum(F.when(hit, F.col("impressions"))), F.lit(0)).cast("bigint")
             .alias(f"impressions_{suffix}"),
             F.coalesce(F.sum(F.when(hit, F.col("conversions"))), F.lit(0)).cast("bigint")
             .alias(f"conversions_{suffix}")]
 
 
+def _chosen(variant: str | None, default: Column) -> tuple[Column, Column]:
+    """Which per-variant rows one side of the test takes, and its label."""
+    if variant is not None:
+        return F.col("discount_bracket") == F.lit(variant), F.lit(variant)
+    return default, F.max(F.when(default, F.col("discount_bracket")))
+
+
 def ab_ztest(exposures: DataFrame, a: str | None = None, b: str | None = None,
              campaign_ids: Sequence[int] = ()) -> DataFrame:
     """Pooled two-proportion z statistic of variant ``a`` against ``b``.
 
     One row, or none when no exposure row is kept.  ``a`` and ``b`` default
-    to the first two variants in text order; ``a`` may equal ``b``.  The sign
-    is A minus B.
+    to the first two variants in text order (the same one twice when there is
+    only one); ``a`` may equal ``b``.  The sign is A minus B.
+
+    Exposures are summed per variant in one scan; the defaults are picked
+    from that small table, so the window without a partition key sees one row
+    per variant.
     """
-    if a is None or b is None:
-        da, db = default_pair(exposures, campaign_ids)
-        a = da if a is None else a
-        b = db if b is None else b
-    kept = filter_exposures(exposures, campaign_ids)
-    sums = (kept.agg(F.count(F.lit(1)).alias("_kept"), *_variant_sums(a, "a"), *_variant_sums(b, "b"))
-            .where(F.col("_kept") > 0)
-            .select(F.lit(a).cast("string").alias("bracket_a"), F.lit(b).cast("string").alias("bracket_b"),
-                    "impressions_a", "conversions_a", "impressions_b", "conversions_b"))
+    per_variant = (filter_exposures(exposures, campaign_ids).groupBy("discount_bracket")
+                   .agg(F.sum("impressions").alias("impressions"), F.sum("conversions").alias("conversions")))
+    in_order = Window.orderBy(F.col("discount_bracket").asc_nulls_last())
+    ranked = (per_variant.withColumn("_position", F.row_number().over(in_order))
+              .withColumn("_next", F.lead("discount_bracket").over(in_order)))
+    known, position = F.col("discount_bracket").isNotNull(), F.col("_position")
+    hit_a, label_a = _chosen(a, known & (position == 1))
+    hit_b, label_b = _chosen(b, known & ((position == 2) | ((position == 1) & F.col("_next").isNull())))
+    sums = (ranked.agg(F.count(F.lit(1)).alias("_variants"), label_a.alias("bracket_a"), label_b.alias("bracket_b"),
+                       *_variant_sums(hit_a, "a"), *_variant_sums(hit_b, "b"))
+            .where(F.col("_variants") > 0))
     return _with_ztest(sums, ["bracket_a", "bracket_b"])
 
 
@@ -133,7 +134,8 @@ def ab_by_campaign(exposures: DataFrame, a: str, b: str, alpha: float = 0.05) ->
     """The A/B test between ``a`` and ``b`` inside each campaign id (unknown
     ids included), in one aggregation keyed by campaign."""
     sums = (exposures.groupBy("campaign_id")
-            .agg(*_variant_sums(a, "a"), *_variant_sums(b, "b"))
+            .agg(*_variant_sums(F.col("discount_bracket") == F.lit(a), "a"),
+                 *_variant_sums(F.col("discount_bracket") == F.lit(b), "b"))
             .select("campaign_id", F.lit(a).alias("bracket_a"), F.lit(b).alias("bracket_b"),
                     "impressions_a", "conversions_a", "impressions_b", "conversions_b"))
     return _with_significance(_with_ztest(sums, ["campaign_id", "bracket_a", "bracket_b"]), alpha)

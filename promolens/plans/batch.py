@@ -24,6 +24,9 @@ from promolens.session import build_session, run_dir
 from promolens.sources.parquet import write_parquet
 from promolens.sources.tables import load_dataset
 
+ORDER_TOTALS = "_order_totals"
+
+
 def run_batch(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet",
               names: Mapping[str, str] | None = None) -> DataFrame:
     """Write the bracket, campaign and conversion aggregates under
@@ -31,14 +34,14 @@ def run_batch(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "
 
     A missing exposures table is an error here.  Orders are scanned once
     for both order reports: their shared grouping-sets aggregate (a few
-    rows per bracket and campaign) is written to a new folder under the
-    shared folder, and both reports are cut from that small table.  Unlike
+    rows per bracket and campaign) is written beside the outputs, replaced by
+    every run, and both reports are cut from that small table.  Unlike
     a cached frame it survives the loss of an executor and keeps adaptive
     execution free to size the aggregation's partitions.
     """
     data = load_dataset(spark, input_dir, fmt, require_exposures=True, names=names)
-    staged = f"{run_dir(spark, 'batch_totals')}/totals"
-    bracket_and_campaign_totals(data.purchases).write.parquet(staged)
+    staged = f"{output_dir.rstrip('/')}/{ORDER_TOTALS}"
+    write_parquet(bracket_and_campaign_totals(data.purchases), staged)
     brackets, campaigns = split_bracket_and_campaign(spark.read.parquet(staged), data.campaigns)
     outputs = {
         "agg_by_discount_bracket": brackets,

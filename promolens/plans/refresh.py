@@ -27,37 +27,44 @@ from promolens.schema import Dataset
 from promolens.session import build_session, run_dir
 from promolens.sources.parquet import (ORDER_MONTH, write_exposures_clustered, write_parquet,
                                        write_purchases_clustered)
-from promolens.sources.serving import MANIFEST, SLOTS, current_slots, read_current, slot_path
+from promolens.sources.serving import (MANIFEST, MANIFEST_SCHEMA, SLOTS, current_slots, manifest, read_current,
+                                       slot_path)
 from promolens.sources.tables import load_dataset
 
 TABLES = ("purchases", "campaigns", "exposures")
 
 
-def write_clustered(data: Dataset, target_of) -> None:
+def write_clustered(data: Dataset, target_of, partitions: int | None = None) -> None:
     """Lay the tables out for lookups: orders by month folder and campaign,
-    exposures by campaign.  ``target_of(table)`` gives each output path."""
-    write_purchases_clustered(data.purchases, target_of("purchases"))
+    exposures by campaign.  ``target_of(table)`` gives each output path;
+    ``partitions`` sets the number of write tasks, which else follows the
+    number of rows."""
+    write_purchases_clustered(data.purchases, target_of("purchases"), partitions)
     write_parquet(data.campaigns, target_of("campaigns"), single_file=True)
     if data.exposures is not None:
-        write_exposures_clustered(data.exposures, target_of("exposures"))
+        write_exposures_clustered(data.exposures, target_of("exposures"), partitions)
 
 
-def refresh(spark: SparkSession, data: Dataset, target: str) -> DataFrame:
+def refresh(spark: SparkSession, data: Dataset, target: str, partitions: int | None = None) -> DataFrame:
     """Replace the serving tables under ``target`` with ``data``.
 
-    Returns one row per table with the number of rows now served.  One
+    Without exposures in ``data`` none are served afterwards: old ones would
+    not belong to the new orders.  Returns one row per table with the number of rows now served.  One
     refresh runs at a time per target (the schedule guarantees it); two at
     once could both pick the same spare slot.
     """
     target = target.rstrip("/")
     live = current_slots(spark, target)
     spare = {t: SLOTS[1] if live.get(t) == SLOTS[0] else SLOTS[0] for t in TABLES}
-    write_clustered(data, lambda t: slot_path(target, t, spare[t]))
+    write_clustered(data, lambda t: slot_path(target, t, spare[t]), partitions)
     counts = [(t, spark.read.parquet(slot_path(target, t, spare[t])).count())
               for t in TABLES if t in data.tables()]
     committed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(t, spare[t], n, committed) for t, n in counts]
-    (spark.createDataFrame(rows, "table_name string, slot string, rows bigint, committed_at timestamp")
+    earlier = manifest(spark, target)
+    number = 1 + ((earlier.agg(F.max("refresh_no")).first()[0] or 0) if earlier is not None else 0)
+    rows = ([(t, spare[t], n, committed, number) for t, n in counts]
+            + [(t, None, 0, committed, number) for t in TABLES if t not in data.tables()])
+    (spark.createDataFrame(rows, MANIFEST_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{target}/{MANIFEST}"))
     return spark.createDataFrame([(t, n) for t, n in counts], "table_name string, rows bigint")
 
@@ -93,13 +100,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", required=True, help="folder with the source tables")
     parser.add_argument("--target", required=True, help="serving folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--partitions", type=int, help="write tasks per table (default: by rows)")
     parser.add_argument("--retries", type=int, default=1)
     parser.add_argument("--retry-delay", type=float, default=300.0, help="seconds")
     args = parser.parse_args(argv)
     spark = build_session("promolens-refresh")
     for attempt in range(args.retries + 1):
         try:
-            result = refresh(spark, load_dataset(spark, args.source, args.format), args.target)
+            result = refresh(spark, load_dataset(spark, args.source, args.format), args.target, args.partitions)
             for row in result.collect():
                 print(f"{row['table_name']}: {row['rows']} rows")
             return 0

@@ -63,23 +63,39 @@ SCHEMAS = {"purchases": PURCHASES, "campaigns": CAMPAIGNS,
 PURCHASE_COLUMNS = [f.name for f in PURCHASES.fields]
 
 
+# Columns a source may lack, each with the column that stands in for it:
+# campaigns without a name go by their type.
+STAND_INS = {"name": "campaign_type"}
+
+
+def source_columns(df: DataFrame, schema: T.StructType) -> dict[str, str]:
+    """The column of ``df`` behind each declared one, matched by name in any
+    case.  A missing column is an error: reports over invented nulls would
+    look right and be wrong."""
+    have = {c.lower(): c for c in df.columns}
+    found = {f.name: have.get(f.name.lower()) or have.get(STAND_INS.get(f.name)) for f in schema.fields}
+    missing = [name for name, column in found.items() if column is None]
+    if missing:
+        raise ValueError(f"missing columns {', '.join(missing)}; the source has {', '.join(df.columns)}")
+    return found
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, cast to their declared types.
 
     A frame that already has exactly these columns and types is returned as
     it is; otherwise each column is cast (a cast to the type a column already
     has is removed by the optimizer, so filters still reach the scan).
+    Raises ValueError when a declared column is missing.
     """
     if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
         return df
-    have = {c.lower(): c for c in df.columns}
+    sources = source_columns(df, schema)
     floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     cols: list[Column] = []
     for field in schema.fields:
-        src = have.get(field.name.lower())
-        if src is None:
-            col = F.lit(None)
-        elif src in floating:
+        src = sources[field.name]
+        if src in floating:
             # Sources that store ids or percents as floating point mark a
             # missing value as NaN; it becomes null like any other gap.
             col = F.nanvl(F.col(src), F.lit(None))

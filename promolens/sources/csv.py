@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promolens.functions.text import whole_number
+from promolens.schema import source_columns
 
 _OPTIONS = {
     "header": "true",
@@ -61,15 +62,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Without a schema and without inference Spark reads every field as text
     under its header name (no extra pass over the data); each declared
     column is then converted by name.  Whole-number columns accept a zero
-    fraction; other values that do not parse become null; a declared column
-    the file lacks is null.
+    fraction; other values that do not parse become null.  Raises ValueError
+    when a declared column is missing.
     """
     raw = (spark.read.options(**_OPTIONS).option("inferSchema", "false").option("multiLine", "true")
            .option("emptyValue", _EMPTY_TEXT).csv(path))
-    have = {c.lower(): c for c in raw.columns}
-    cols = []
-    for f in schema.fields:
-        src = have.get(f.name.lower())
-        value = _convert(src, f.dataType) if src is not None else F.lit(None)
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    sources = source_columns(raw, schema)
+    return raw.select(*[_convert(sources[f.name], f.dataType).cast(f.dataType).alias(f.name)
+                        for f in schema.fields])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def with_order_month(purchases: DataFrame) -> DataFrame:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def _ranged(df: DataFrame, partitions: int | None, *keys) -> DataFrame:
+    """``df`` range-partitioned by ``keys``.  Unless ``partitions`` is given,
+    no task gets much more than one file's rows; counting Parquet rows reads
+    no column."""
+    if partitions is None:
+        needed = math.ceil(df.count() / MAX_RECORDS_PER_FILE)
+        if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            partitions = needed
+    return df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+
+
 def write_purchases_clustered(purchases: DataFrame, path: str, partitions: int | None = None) -> None:
     """Orders in one folder per order month, sorted by campaign within it.
 
@@ -33,21 +46,17 @@ def write_purchases_clustered(purchases: DataFrame, path: str, partitions: int |
     without a campaign, so no task receives a whole month or a whole
     campaign.  Each file then covers a narrow campaign range, which Parquet
     min/max statistics turn into skipped row groups; the month folders give
-    partition pruning for date filters.  ``partitions`` defaults to the
-    session's shuffle partition count.
+    partition pruning for date filters.
     """
-    keys = [ORDER_MONTH, "campaign_id", "order_id"]
-    ranged = (with_order_month(purchases).repartitionByRange(partitions, *keys) if partitions
-              else with_order_month(purchases).repartitionByRange(*keys))
-    (ranged.sortWithinPartitions(ORDER_MONTH, F.col("campaign_id").asc_nulls_first(), "order_id")
+    (_ranged(with_order_month(purchases), partitions, ORDER_MONTH, "campaign_id", "order_id")
+     .sortWithinPartitions(ORDER_MONTH, F.col("campaign_id").asc_nulls_first(), "order_id")
      .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(ORDER_MONTH).parquet(path))
 
 
-def write_exposures_clustered(exposures: DataFrame, path: str) -> None:
+def write_exposures_clustered(exposures: DataFrame, path: str, partitions: int | None = None) -> None:
     """Exposures sorted by campaign id; the bracket and counts split one
     hot campaign across tasks."""
-    (exposures
-     .repartitionByRange(F.col("campaign_id").asc_nulls_first(), "discount_bracket", "impressions")
+    (_ranged(exposures, partitions, F.col("campaign_id").asc_nulls_first(), "discount_bracket", "impressions")
      .sortWithinPartitions(F.col("campaign_id").asc_nulls_first())
      .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))

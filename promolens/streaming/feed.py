@@ -17,19 +17,22 @@ def start_feed_ingest(feed: DataFrame, typed_path: str, quarantine_path: str, ch
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append each micro-batch's typed rows and quarantined lines.
 
-    Every batch writes into its own ``batch_id=<n>`` folder of both outputs,
-    replacing that folder.  A batch replayed after a failure therefore
-    rewrites its own folders instead of appending twice, so each line lands
-    in exactly one output exactly once.
+    Every batch writes into its own ``batch_id=<query>-<n>`` folder of both
+    outputs, replacing that folder.  A batch replayed after a failure
+    therefore rewrites its own folders instead of appending twice, so each
+    line lands in exactly one output exactly once.  The query's id comes from
+    its checkpoint: jobs with checkpoints of their own can share the outputs.
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         # A micro-batch is bounded by the files-per-trigger limit, so it is
         # kept for its two writes instead of reading the landed files twice.
         batch.persist()
+        query_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        folder = f"{BATCH}={query_id}-{epoch_id}"
         try:
             good, bad = split_feed(batch)
-            good.write.mode("overwrite").parquet(f"{typed_path}/{BATCH}={epoch_id}")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH}={epoch_id}")
+            good.write.mode("overwrite").parquet(f"{typed_path}/{folder}")
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/{folder}")
         finally:
             batch.unpersist()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +14,11 @@ from promolens.functions.brackets import discount_bracket
 from promolens.functions.money import money_sum, ratio
 from promolens.operators.reports import bracket_totals, kpis_from_totals, metrics_from_totals
 from promolens.schema import EXPOSURES, PURCHASES
+from promolens.sources.parquet import write_parquet
+from promolens.sources.serving import is_missing
 
+VERSION = "_version"
+SLOT = "slot"
 
 # Files per micro-batch unless a caller says otherwise: keeps a backlog
 # (say, after an outage) from turning into one enormous batch.
@@ -65,17 +70,40 @@ def _identity(df: DataFrame) -> DataFrame:
     return df
 
 
+def _results(spark: SparkSession, result_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(result_path)
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+
+
+def _latest(results: DataFrame) -> int | None:
+    return results.agg(F.max(VERSION)).first()[0]
+
+
+def read_report(spark: SparkSession, result_path: str) -> DataFrame:
+    """The report as the latest finished batch left it."""
+    results = spark.read.parquet(result_path)
+    return results.where(F.col(VERSION) == F.lit(_latest(results))).drop(VERSION, SLOT)
+
+
 def start_report(totals: DataFrame, finish: Callable[[DataFrame], DataFrame], result_path: str,
                  checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Maintain ``finish(totals)`` at ``result_path``.
 
     The streaming aggregation runs in complete mode, so every micro-batch
-    sees the full (small) set of totals and replaces the result table with
-    it; replaying a batch after a failure rewrites the same table.
+    sees the full (small) set of totals.  Versions of the report take turns
+    in two folders, each a single file, so ``read_report`` finds a complete
+    one while the next is being written.
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(result_path)
+        earlier = _results(batch.sparkSession, result_path)
+        version = 1 + ((_latest(earlier) or 0) if earlier is not None else 0)
+        write_parquet(finish(batch).withColumn(VERSION, F.lit(version).cast("bigint")),
+                      f"{result_path}/{SLOT}={version % 2}", single_file=True)
 
     writer = (totals.writeStream.outputMode("complete")
               .foreachBatch(write_batch)
@@ -107,4 +135,4 @@ def run_report(spark: SparkSession, report: str, source: str, result_path: str,
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(result_path)
+    return read_report(spark, result_path)

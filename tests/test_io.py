@@ -1,19 +1,25 @@
 """Round trips through CSV, the catalog and the batch and refresh outputs."""
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from promolens.operators.campaigns import campaign_labels
 from promolens.plans import batch, refresh
-from promolens.schema import PURCHASES, Dataset
+from promolens.schema import CAMPAIGNS, PURCHASES, Dataset, conform
 from promolens.session import run_dir
 from promolens.sources import tables as src
 from promolens.sources import warehouse
 from promolens.sources.csv import read_csv, write_csv
+from promolens.sources.parquet import write_purchases_clustered
 from promolens.sources.tables import load_dataset
 
 from .fixtures import tables
@@ -49,8 +55,19 @@ def test_csv_reads_by_header_name_and_float_ids(spark):
     os.makedirs(path)
     with open(os.path.join(path, "part.csv"), "w", encoding="utf-8") as out:
         out.write("campaign_id,order_id,order_date\n2140.0,7,2025-01-01\n,8,2025-01-02\n")
-    back = read_csv(spark, path, PURCHASES).select("order_id", "campaign_id", "order_date").collect()
+    present = StructType([PURCHASES[c] for c in ("order_id", "campaign_id", "order_date")])
+    back = read_csv(spark, path, present).collect()
     assert sorted(tuple(r) for r in back) == [(7, 2140, dt.date(2025, 1, 1)), (8, None, dt.date(2025, 1, 2))]
+    with pytest.raises(ValueError, match="final_price"):
+        read_csv(spark, path, PURCHASES)
+
+
+def test_missing_columns_are_an_error_but_names_fall_back_to_types(spark):
+    tx, camp, _ = tables(spark)
+    with pytest.raises(ValueError, match="final_price"):
+        conform(tx.drop("final_price"), PURCHASES)
+    labels = campaign_labels(conform(camp.drop("name"), CAMPAIGNS)).collect()
+    assert sorted(tuple(r) for r in labels) == [(1, "Festival"), (2, "Payday"), (3, "Referral")]
 
 
 @pytest.mark.parametrize("single_file", [True, False])
@@ -135,6 +152,38 @@ def test_refresh_switches_slots_and_serves_whole_tables(spark, sf0001):
     assert multiset(refresh.read_current(spark, target, "exposures")) == multiset(data.exposures)
 
 
+def test_refresh_without_exposures_serves_none(spark):
+    target = run_dir(spark, "test-refresh-absent")
+    tx, camp, exp = tables(spark)
+    refresh.refresh(spark, Dataset(tx, camp, exp), target)
+    assert load_dataset(spark, target, "serving").exposures.count() == 6
+    refresh.refresh(spark, Dataset(tx.limit(5), camp), target)
+    served = load_dataset(spark, target, "serving")
+    assert served.purchases.count() == 5 and served.exposures is None
+    refresh.refresh(spark, Dataset(tx, camp, exp), target)
+    assert load_dataset(spark, target, "serving").exposures.count() == 6
+
+
+def test_refresh_order_does_not_follow_the_clock(spark, monkeypatch):
+    target = run_dir(spark, "test-refresh-clock")
+    tx, camp, exp = tables(spark)
+    refresh.refresh(spark, Dataset(tx, camp, exp), target)
+    behind = SimpleNamespace(now=lambda tz: dt.datetime(2001, 1, 1, tzinfo=tz))
+    monkeypatch.setattr(refresh, "dt", SimpleNamespace(datetime=behind, timezone=dt.timezone))
+    refresh.refresh(spark, Dataset(tx.limit(3), camp, exp), target)
+    assert refresh.read_current(spark, target, "purchases").count() == 3
+
+
+def test_clustered_files_are_sorted_by_campaign(spark, sf0001):
+    path = run_dir(spark, "test-sorted")
+    write_purchases_clustered(src.purchases(spark, sf0001), path, partitions=3)
+    files = glob.glob(f"{path}/order_month=*/*.parquet")
+    assert files
+    for file in files:
+        ids = pq.ParquetFile(file).read(["campaign_id"])["campaign_id"].to_pylist()
+        assert ids == sorted(ids, key=lambda i: (i is not None, i or 0))
+
+
 def test_refresh_stopped_part_way_keeps_old_tables(spark, sf0001):
     target = run_dir(spark, "test-refresh-stop")
     data = load_dataset(spark, sf0001)

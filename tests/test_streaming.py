@@ -8,7 +8,7 @@ from promolens.session import run_dir
 from promolens.sources import tables as src
 from promolens.sources.feed import split_feed
 from promolens.streaming.feed import read_ingested, read_quarantine, run_feed_ingest
-from promolens.streaming.reports import run_report
+from promolens.streaming.reports import read_report, run_report
 
 from .compare import assert_same, rows_of_spark
 
@@ -59,12 +59,35 @@ def test_feed_ingest_exactly_once(spark, sf0001):
     assert read_ingested(spark, f"{work}/typed").count() == good.count()
 
 
+def test_new_checkpoint_adds_to_earlier_feed_output(spark, sf0001):
+    feed = src.purchase_feed(spark, sf0001)
+    work = run_dir(spark, "test-stream-feed-twice")
+    for job in ("first", "second"):
+        land_in_files(feed, f"{work}/{job}", 1)
+        typed = run_feed_ingest(spark, f"{work}/{job}", f"{work}/typed", f"{work}/quarantine",
+                                f"{work}/checkpoint-{job}")
+    good, bad = split_feed(feed)
+    assert typed.count() == 2 * good.count()
+    assert read_quarantine(spark, f"{work}/quarantine").count() == 2 * bad.count()
+
+
+def test_unfinished_version_leaves_the_report_readable(spark, sf0001):
+    work = run_dir(spark, "test-stream-unfinished")
+    land_in_files(src.purchases(spark, sf0001), f"{work}/landing", 3)
+    out = run_report(spark, "kpis", f"{work}/landing", f"{work}/kpis", f"{work}/ck", max_files_per_trigger=1)
+    expected = rows_of_spark(out)
+    # The fourth version would go to folder 0, which holds nothing until its file is finished.
+    spare = f"{work}/kpis/slot=0"
+    spark.createDataFrame([], spark.read.parquet(spare).schema).write.mode("overwrite").parquet(spare)
+    assert rows_of_spark(read_report(spark, f"{work}/kpis")) == expected
+
+
 def test_command_line_once(spark, sf0001):
     from promolens.streaming.__main__ import main
     work = run_dir(spark, "test-stream-cli")
     land_in_files(src.purchases(spark, sf0001), f"{work}/landing", 2)
     assert main(["report", "kpis", "--source", f"{work}/landing", "--result", f"{work}/kpis",
                  "--checkpoint", f"{work}/ck", "--once"]) == 0
-    got = spark.read.parquet(f"{work}/kpis")
+    got = read_report(spark, f"{work}/kpis")
     expected = reports.kpis(src.purchases(spark, sf0001))
     assert_same(rows_of_spark(got), rows_of_spark(expected), expected.columns)
