@@ -219,10 +219,12 @@ def test_bracket_tables_agree_without_null_prices(data):
 
 
 def test_conform_turns_nan_ids_into_null(spark):
+    from pyspark.sql.types import StructType
     from promolens.schema import PURCHASES, conform
     raw = spark.createDataFrame([(1.0, 3.0, 10.0), (2.0, float("nan"), float("nan"))],
                                 "order_id double, campaign_id double, discount_percent double")
-    rows = sorted(conform(raw, PURCHASES).select("order_id", "campaign_id", "discount_percent").collect())
+    declared = StructType([PURCHASES[c] for c in raw.columns])
+    rows = sorted(conform(raw, declared).collect())
     assert [tuple(r) for r in rows] == [(1, 3, 10), (2, None, None)]
 
 
