@@ -23,9 +23,6 @@ from promolens.llm.words import WHITESPACE, Splitter, Words, mix
 WORD_BITS, PAIR_BITS = 18, 20
 #: Weight of the pair frequency against the word frequency, and counts added to every word.
 PAIR_WEIGHT, ADDED = 0.6, 0.5
-#: Labelled documents that the target model is counted on at most; the background model
-#: always counts every document.
-EXAMPLES = 20_000
 _LOSS = StructType([StructField("n_words", LongType()), StructField("target_loss", DoubleType()),
                     StructField("background_loss", DoubleType())])
 
@@ -114,9 +111,7 @@ def document_relevance(spark: SparkSession, folder: str) -> DataFrame:
     reads like the good ones.
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    good = (table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id")).limit(EXAMPLES))
-    # At most EXAMPLES ids, so they are always small enough to broadcast.
-    target = train_model(docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    target = train_model(docs.join(good, "doc_id", "left_semi"))
     scored = with_relevance(docs, target, train_model(docs), "loss")
     return scored.select("doc_id", "loss.*", (F.col("loss.target_loss") - F.col("loss.background_loss")).alias("difference"))

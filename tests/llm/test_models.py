@@ -5,7 +5,7 @@ import numpy as np
 from promolens.llm.language import Network, in_known_language, train_network, with_language
 from promolens.llm.preferences import preference_examples, preference_turns
 from promolens.llm.quality import train_quality, with_quality
-from promolens.llm.relevance import train_model, with_relevance
+from promolens.llm.relevance import document_relevance, train_model, with_relevance
 from tests.llm.corpus import frame
 
 WORDS = {"xx": ["alba", "sole", "vento", "mare"], "yy": ["krst", "wzgl", "brzk", "pchl"]}   # made-up languages
@@ -58,6 +58,14 @@ def test_relevance(spark):
         assert difference < 0 if row.lang == "xx" else difference > 0 if row.lang else tuple(row.loss) == (0, 0.0, 0.0)
 
 
+def test_relevance_counts_every_good_document(spark, tmp_path):
+    """Where all documents are good, both models are the same."""
+    docs = spark.range(20_100).selectExpr("id as doc_id", "'alba sole' as text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert document_relevance(spark, str(tmp_path)).where("difference <> 0").count() == 0
+
+
 def test_preference_pairs(spark):
     """Chat turns made up for the test: pair 1 parts at turn 1, pair 2 never, pair 3 has one side."""
     schema = "conv_id bigint, turn int, role string, text string"
