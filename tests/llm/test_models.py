@@ -1,11 +1,14 @@
 """Trained models by held-out accuracy, and preference pairs worked out by hand."""
 
+from collections import Counter
+
 import numpy as np
 
 from promolens.llm.language import Network, in_known_language, train_network, with_language
 from promolens.llm.preferences import preference_examples, preference_turns
 from promolens.llm.quality import train_quality, with_quality
-from promolens.llm.relevance import document_relevance, train_model, with_relevance
+from promolens.llm.relevance import document_relevance, relevance
+from promolens.llm.storage import saved
 from tests.llm.corpus import frame
 
 WORDS = {"xx": ["alba", "sole", "vento", "mare"], "yy": ["krst", "wzgl", "brzk", "pchl"]}   # made-up languages
@@ -51,11 +54,37 @@ def test_quality(spark):
 
 
 def test_relevance(spark):
-    docs = frame(spark, texts(5, 100) + [(200, None, None, None, 1, "x", 5)])
-    scored = with_relevance(docs, train_model(docs.where("lang = 'xx'")), train_model(docs), "loss").collect()
+    docs = saved(frame(spark, texts(5, 100) + [(200, None, None, None, 1, "x", 5)]), "docs")
+    scored = relevance(docs, docs.where("lang = 'xx'")).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert len(scored) == 101
     for row in scored:
-        difference = row.loss.target_loss - row.loss.background_loss
-        assert difference < 0 if row.lang == "xx" else difference > 0 if row.lang else tuple(row.loss) == (0, 0.0, 0.0)
+        difference = row.target_loss - row.background_loss
+        assert difference < 0 if row.lang == "xx" else difference > 0 if row.lang else tuple(row)[1:4] == (0, 0.0, 0.0)
+
+
+def test_relevance_counts_each_word_and_pair_apart(spark):
+    """More different words than 2^18: losses equal those from plain dictionaries of counts."""
+    rng = np.random.default_rng(6)
+    rows = [(k, " ".join(f"w{w}" for w in [*range(k * 100, k * 100 + 100), *rng.integers(0, 50, 5)])) for k in range(3000)]
+    docs = saved(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), "docs")
+    got = {r.doc_id: r for r in relevance(docs, docs.where("doc_id % 3 = 0")).collect()}
+    models = []
+    for some in (rows[::3], rows):
+        words, before, pairs = Counter(), Counter(), Counter()
+        for _, text in some:
+            text = text.split()
+            words.update(text)
+            before.update([None, *text[:-1]])
+            pairs.update(zip([None, *text], text))
+        models.append((words, before, pairs, words.total()))
+    size = len(models[1][0])
+    assert size > 1 << 18 and len(got) == len(rows)
+    for k, text in rows[::50]:
+        text = text.split()
+        for (words, before, pairs, total), loss in zip(models, (got[k].target_loss, got[k].background_loss)):
+            wanted = -np.mean([np.log(0.6 * pairs[a, b] / max(before[a], 1) + 0.4 * (words[b] + 0.5) / (total + 0.5 * size))
+                               for a, b in zip([None, *text], text)])
+            assert abs(loss - wanted) < 1e-9
 
 
 def test_relevance_counts_every_good_document(spark, tmp_path):
