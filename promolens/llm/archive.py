@@ -82,23 +82,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
-    """What each record says and what its stored payload really is, without moving payloads.
+    """What each record says and what it holds once it is put together again.
 
     (page_id, payload_bytes, payload_digest, record_type, refers_to): bytes and digest
-    are measured on the stored payload.  A payload that no longer matches the digest it
-    is stored under raises an error.
+    are measured on the block of the full record, for a revisit on the payload that it
+    refers to.  A block that differs from its header's length or digest raises an error.
     """
-    headers, payloads = (spark.read.parquet(f"{path}/{name}") for name in ("headers", "payloads"))
-    found = F.sha2("payload", 256)
-    measured = payloads.select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.when(found == F.col("digest"), found)
-        .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "digest"))).alias("payload_digest"))
     text = F.decode("header", "UTF-8")
     field = lambda name: F.nullif(F.regexp_extract(text, rf"\r\n{name}: ([^\r]*)\r\n", 1), F.lit(""))
-    return headers.join(measured, "digest").select(
-        field("X-Page-ID").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest",
-        field("WARC-Type").alias("record_type"), field("X-Refers-To-Page-ID").cast(id_type).alias("refers_to"))
+    block = F.expr("substring(record, octet_length(header) + 1, octet_length(record) - octet_length(header) - 4)")
+    records = read_records(spark, path).select(
+        "digest", "payload", block.alias("block"), field("X-Page-ID").cast(id_type).alias("page_id"),
+        field("WARC-Type").alias("record_type"), field("X-Refers-To-Page-ID").cast(id_type).alias("refers_to"),
+        field("Content-Length").cast("long").alias("length"))
+    held = F.when(F.col("record_type") == "revisit", F.col("payload")).otherwise(F.col("block"))
+    measured = records.select("*", F.octet_length(held).cast("long").alias("payload_bytes"), F.sha2(held, 256).alias("found"))
+    whole = (F.octet_length("block") == F.col("length")) & (F.col("found") == F.col("digest"))
+    return measured.select(
+        "page_id", "payload_bytes",
+        F.when(whole, F.col("found")).otherwise(F.raise_error(F.concat(F.lit("damaged record of payload "), "digest")))
+        .alias("payload_digest"), "record_type", "refers_to")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from promolens.llm.archive import read_catalog, read_records, write_archive
@@ -106,3 +107,15 @@ def test_archive_round_trip(spark):
         head, _, rest = bytes(row.record).partition(b"\r\n\r\n")
         length = int(re.search(rb"Content-Length: (\d+)", head)[1])
         assert rest[length:] == b"\r\n\r\n" and rest[:length] in (b"", bytes(row.payload))
+
+
+def test_catalog_reads_whole_records(spark):
+    """A header is given a wrong length for the test, so its record cannot be read back."""
+    path, damaged = run_dir(spark, "test_archive"), run_dir(spark, "test_archive")
+    write_archive(spark.createDataFrame([(1, "u", "<p>one")], "page_id bigint, url string, html string"), path)
+    spark.read.parquet(f"{path}/payloads").write.parquet(f"{damaged}/payloads")
+    header = F.encode(F.replace(F.decode("header", "UTF-8"), F.lit("Length: 6"), F.lit("Length: 5")), "UTF-8")
+    spark.read.parquet(f"{path}/headers").withColumn("header", header).write.parquet(f"{damaged}/headers")
+    assert read_catalog(spark, path).count() == 1
+    with pytest.raises(Exception, match="damaged record"):
+        read_catalog(spark, damaged).collect()
