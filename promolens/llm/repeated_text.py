@@ -84,6 +84,17 @@ def passages(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
                h[anchor[begins]].view(np.int64))
 
 
+def _anchors(docs: DataFrame, length: int) -> DataFrame:
+    """(anchor) of every passage."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch["text"])
+            base = int(offsets[0])
+            for *_, anchor in passages(data[base:int(offsets[-1])], offsets - base, length):
+                yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
+    return docs.select("text").mapInArrow(find, "anchor bigint")
+
+
 def _passages(docs: DataFrame, length: int) -> DataFrame:
     """(anchor, doc_id, twin, start, size, same) of every passage; ``same`` is a digest of its bytes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +183,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     ``docs`` has doc_id, text and ``twin``, a hash that tells texts with one doc_id apart.
     Texts without such bytes have no row.  Spans may overlap.
     """
-    anchors = _passages(docs, length)
-    again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = saved(anchors.join(again, "anchor", "left_semi"), "passages")
+    again = _anchors(docs, length).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    places = saved(_passages(docs, length).join(again, "anchor", "left_semi"), "passages")
     texts = saved(places.groupBy("anchor", "same").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "twin", "start", "size")).alias("at")), "passage_texts")
     mixed = texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -218,7 +228,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("twin"))
+    # Where doc_id names one row, a constant keeps the many rows of passages narrow.
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    twin = F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64(text)
+    docs = docs.select("doc_id", text.alias("text"), twin.alias("twin"))
     spans = repeated_spans(docs, length, crowd).toDF("of", "like", "spans")
     found = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("twin") == F.col("like")), "left")
     # Called nondeterministic so that Spark evaluates it once for the three fields.
