@@ -84,17 +84,6 @@ def passages(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
                h[anchor[begins]].view(np.int64))
 
 
-def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor) of every passage."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch["text"])
-            base = int(offsets[0])
-            for *_, anchor in passages(data[base:int(offsets[-1])], offsets - base, length):
-                yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
-    return docs.select("text").mapInArrow(find, "anchor bigint")
-
-
 def _passages(docs: DataFrame, length: int) -> DataFrame:
     """(anchor, doc_id, twin, start, size, same) of every passage; ``same`` is a digest of its bytes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,23 +172,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     ``docs`` has doc_id, text and ``twin``, a hash that tells texts with one doc_id apart.
     Texts without such bytes have no row.  Spans may overlap.
     """
-    again = _anchors(docs, length).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = saved(_passages(docs, length).join(again, "anchor", "left_semi"), "passages")
-    texts = saved(places.groupBy("anchor", "same").agg(
+    found = _passages(docs, length)
+    again = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("same") != F.max("same")).alias("mixed"))
+             .where("n > 1").select("anchor", "mixed"))
+    places = saved(found.join(again, "anchor"), "passages")
+    # Where all passages of an anchor are equal, each of them is a repeat as a whole.
+    alone = places.where("not mixed").select("doc_id", "twin", F.col("start").alias("first"),
+                                             (F.col("start") + F.col("size")).alias("last"))
+    mixed = places.where("mixed").drop("mixed")
+    texts = saved(mixed.groupBy("anchor", "same").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "twin", "start", "size")).alias("at")), "passage_texts")
-    mixed = texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
-    wanted = texts.join(mixed, "anchor").select("anchor", "same", "at.*", "texts")
-    spans = _indexed(_cut(docs, wanted.where(F.col("texts") <= crowd)), length)
-    crowded = wanted.where(F.col("texts") > crowd)
-    if not crowded.isEmpty():
-        spans = spans.union(_counted(_cut(docs, crowded), length))
-    whole = texts.where("n > 1").select("anchor", "same", F.lit(0).cast("long").alias("first"),
-                                        F.col("at.size").cast("long").alias("last"))
-    covered = saved(spans.union(whole), "repeated_spans")
-    return (places.join(covered, ["anchor", "same"])
-            .groupBy("doc_id", "twin")
-            .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"),
-                                         (F.col("start") + F.col("last")).alias("last"))).alias("spans")))
+    crowds = saved(texts.groupBy("anchor").agg(F.count("*").alias("texts")).where(F.col("texts") > crowd), "crowds")
+    wanted = texts.select("anchor", "same", "at.*")
+    if crowds.isEmpty():
+        covered = _indexed(_cut(docs, wanted), length)
+    else:
+        covered = (_indexed(_cut(docs, wanted.join(crowds, "anchor", "left_anti")), length)
+                   .union(_counted(_cut(docs, wanted.join(crowds, "anchor", "left_semi")), length)))
+    covered = covered.union(texts.where("n > 1").select(
+        "anchor", "same", F.lit(0).cast("long"), F.col("at.size").cast("long")))
+    spans = mixed.join(covered, ["anchor", "same"]).select(
+        "doc_id", "twin", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
+    return alone.union(spans).groupBy("doc_id", "twin").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
