@@ -45,21 +45,21 @@ _PARSED_COLUMNS = f"""
        {_decimal_sql('final_price')} AS p_final_price,
        {_whole_sql('campaign_id', 'INTEGER')} AS p_campaign_id"""
 
-_PARSED_FEED = f"SELECT *, {_PARSED_COLUMNS} FROM purchase_feed"
+PARSED_FEED_SQL = f"SELECT *, {_PARSED_COLUMNS} FROM purchase_feed"
 
 INGEST_PURCHASE_FEED_SQL = f"""
 SELECT p_order_id AS order_id, p_customer_id AS customer_id, p_product_id AS product_id,
        p_order_date AS order_date, p_category AS category, p_original_price AS original_price,
        p_discount_percent AS discount_percent, p_final_price AS final_price,
        p_campaign_id AS campaign_id, source_file, ingested_at
-FROM ({_PARSED_FEED}) p WHERE p_order_id IS NOT NULL AND p_order_date IS NOT NULL"""
+FROM ({PARSED_FEED_SQL}) p WHERE p_order_id IS NOT NULL AND p_order_date IS NOT NULL"""
 
 QUARANTINED_FEED_LINES_SQL = f"""
 SELECT order_id, customer_id, product_id, order_date, category, original_price, discount_percent,
        final_price, campaign_id, source_file, ingested_at,
        CASE WHEN p_order_id IS NULL THEN 'unreadable_order_id' ELSE 'unreadable_order_date' END
          AS reason
-FROM ({_PARSED_FEED}) p WHERE p_order_id IS NULL OR p_order_date IS NULL"""
+FROM ({PARSED_FEED_SQL}) p WHERE p_order_id IS NULL OR p_order_date IS NULL"""
 
 _DISCOUNT_TEXT = _strip_sql("discount_percent")
 

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.session import run_dir
+
 ORDER_MONTH = "order_month"
 
 
@@ -60,3 +62,14 @@ def write_exposures_clustered(exposures: DataFrame, path: str, partitions: int |
     (_ranged(exposures, partitions, F.col("campaign_id").asc_nulls_first(), "discount_bracket", "impressions")
      .sortWithinPartitions(F.col("campaign_id").asc_nulls_first())
      .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back.
+
+    Whatever uses it several times then reads files, also after an executor is lost, and
+    Spark plans with its real size.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -34,8 +34,10 @@ def _norm(v):
 
 
 def _key(row):
+    """Rows in an order that small differences of floats only change between near-equal rows."""
+    rounded = tuple(round(v, 2) if isinstance(v, float) and math.isfinite(v) else 0.0 for v in row)
     return tuple((v is None, "" if v is None else (str(type(v)), v if not isinstance(v, float) else 0.0))
-                 for v in row)
+                 for v in row), rounded
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9):

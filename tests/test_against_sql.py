@@ -4,12 +4,22 @@ import os
 
 import pytest
 
-from promolens.plans import batch, campaigns, dashboards, experiments, feed, io, orders, refresh, sql, streams
+from promolens.plans import (batch, campaigns, curation, dashboards, effects, experiments, feed, io, orders, refresh, sql,
+                             streams)
 
 from .compare import assert_same, duck, rows_of_duck, rows_of_spark
 from .conftest import data_root
 
 CASES = [
+    (curation.merge_purchase_feed, curation.MERGE_PURCHASE_FEED_SQL),
+    (curation.daily_sales_rollup, curation.DAILY_SALES_ROLLUP_SQL),
+    (curation.restated_days, curation.RESTATED_DAYS_SQL),
+    (effects.campaign_uplift, effects.CAMPAIGN_UPLIFT_SQL),
+    (effects.retention_by_first_discount, effects.RETENTION_BY_FIRST_DISCOUNT_SQL),
+    (effects.price_elasticity, effects.PRICE_ELASTICITY_SQL),
+    (effects.margin_curve, effects.MARGIN_CURVE_SQL),
+    (effects.incremental_roi, effects.INCREMENTAL_ROI_SQL),
+    (effects.recommended_discount, effects.RECOMMENDED_DISCOUNT_SQL),
     (orders.bracket_metrics, orders.BRACKET_METRICS_SQL),
     (orders.bracket_metrics_lenient, orders.BRACKET_METRICS_LENIENT_SQL),
     (orders.rounded_bracket_metrics, orders.ROUNDED_BRACKET_METRICS_SQL),
