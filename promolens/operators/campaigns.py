@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.money import money_sum
-from promolens.operators.joins import lookup_join
 from promolens.schema import PURCHASE_COLUMNS
 
 
@@ -44,7 +43,7 @@ def attribute_campaigns(purchases: DataFrame, campaigns: DataFrame) -> DataFrame
     calendar keeps it a map-side lookup.  Every order row is kept.
     """
     calendar = active_campaigns_by_day(campaigns)
-    joined = lookup_join(purchases, calendar, purchases["order_date"] == calendar["day"], "left")
+    joined = purchases.join(calendar, purchases["order_date"] == calendar["day"], "left")
     position = F.pmod(F.col("order_id"), F.col("active").cast("bigint")).cast("int") + F.lit(1)
     attributed = F.when(F.col("active") > 0, F.try_element_at(F.col("campaign_ids"), position))
     return joined.select(*[purchases[c] for c in purchases.columns],
@@ -69,7 +68,7 @@ def with_campaign(purchases: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every order with its campaign's type, dates and name (null when the
     order has no campaign or names an unknown one)."""
     details = campaigns.select("campaign_id", "campaign_type", "start_date", "end_date", "name")
-    return (lookup_join(purchases, details, "campaign_id", "left")
+    return (purchases.join(details, "campaign_id", "left")
             .select(*PURCHASE_COLUMNS, "campaign_type", "start_date", "end_date", "name"))
 
 
@@ -85,7 +84,7 @@ def campaign_orders(campaigns: DataFrame, purchases: DataFrame) -> DataFrame:
     against the distinct campaign ids seen on orders, a small aggregate.
     """
     order_cols = [c for c in PURCHASE_COLUMNS if c != "campaign_id"]
-    matched = lookup_join(purchases, campaigns, "campaign_id", "inner")
+    matched = purchases.join(campaigns, "campaign_id", "inner")
     seen = purchases.select("campaign_id").where(F.col("campaign_id").isNotNull()).distinct()
     unmatched = campaigns.join(seen, "campaign_id", "left_anti")
     padded = unmatched.select(*campaigns.columns,
@@ -98,7 +97,7 @@ def enrich_exposures(exposures: DataFrame, campaigns: DataFrame) -> DataFrame:
     campaigns table; unknown campaigns get nulls."""
     details = campaigns.select("campaign_id", "campaign_type", "start_date", "end_date")
     counts = exposures.select("campaign_id", "discount_bracket", "impressions", "conversions")
-    return (lookup_join(counts, details, "campaign_id", "left")
+    return (counts.join(details, "campaign_id", "left")
             .select("campaign_id", "campaign_type", "discount_bracket", "impressions",
                     "conversions", "start_date", "end_date"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +86,10 @@ def register_report_views(spark: SparkSession, tables: str | Dataset) -> list[st
     return list(REPORT_VIEWS)
 
 
+# Semicolons, comments and white space that end a text.
+_AFTER_QUERY = re.compile(r"(?s)(?:;|\s|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/)+\Z")
+
+
 class ReadOnlyViolation(ValueError):
     """Raised when SQL box text is not a single query."""
 
@@ -93,19 +99,19 @@ def run_readonly_sql(spark: SparkSession, tables: str | Dataset, text: str) -> D
 
     The text is wrapped as ``SELECT * FROM (<text>)``, which Spark's parser
     accepts only for a query (CTEs and ORDER BY included); DDL, DML, SET and
-    multiple statements are rejected.  This prevents accidents; it is not a
+    multiple statements are rejected.  A final semicolon may be followed by a comment.  This prevents accidents; it is not a
     security boundary.
     """
-    body = text.strip()
-    while body.endswith(";"):
-        body = body[:-1].rstrip()
-    if not body:
-        raise ReadOnlyViolation("the SQL box accepts exactly one query")
-    register_report_views(spark, tables)
-    try:
-        return spark.sql(f"SELECT * FROM (\n{body}\n)")
-    except ParseException as error:
-        raise ReadOnlyViolation(f"only queries are accepted: {error}") from error
+    if not _AFTER_QUERY.fullmatch(text):
+        register_report_views(spark, tables)
+        # The text as given first: what looks like its end may lie inside a literal.
+        for body in dict.fromkeys((text, _AFTER_QUERY.sub("", text))):
+            try:
+                return spark.sql(f"SELECT * FROM (\n{body}\n)")
+            except ParseException as error:
+                refused = error
+        raise ReadOnlyViolation(f"only queries are accepted: {refused}") from refused
+    raise ReadOnlyViolation("the SQL box accepts exactly one query")
 
 
 DEFAULT_QUERY = ("SELECT discount_percent, COUNT(*) AS orders FROM purchases "

@@ -26,7 +26,7 @@ _OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-MAX_RECORDS_PER_FILE = 1_000_000
+MAX_RECORDS_PER_FILE = 100_000
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -34,7 +34,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     ``single_file`` funnels everything through one task and is meant for
     small exports only.  Text may hold line breaks, so a file is read by one
-    task; ``MAX_RECORDS_PER_FILE`` keeps files small enough for that.
+    task; ``MAX_RECORDS_PER_FILE`` keeps files small, so that many tasks share a large export.
     """
     out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""')

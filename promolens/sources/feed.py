@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.text import iso_date, plain_decimal, strip, whole_number
 from promolens.schema import PURCHASE_FEED, TYPED_FEED
+from promolens.sources.parquet import staged
 
 REASON = "reason"
 RAW_COLUMNS = [f.name for f in PURCHASE_FEED.fields]
@@ -63,8 +64,10 @@ def ingest_feed(feed: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Replace the typed and quarantine outputs with the parse of ``feed``.
 
     Both outputs are pure functions of the input lines, so a rerun over the
-    same lines rewrites the same outputs.
+    same lines rewrites the same outputs.  The lines are parsed once, into a
+    staged table that both outputs read.
     """
-    good, bad = split_feed(feed)
+    parsed = staged(parse_feed(feed), "parsed_feed")
+    good, bad = typed_rows(parsed), quarantined_lines(parsed)
     good.write.mode("overwrite").parquet(typed_path)
     bad.write.mode("overwrite").parquet(quarantine_path)

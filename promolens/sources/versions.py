@@ -32,15 +32,25 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_FOLDER}{version:08d}"
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the newest version of the table at ``path`` and return it as stored.
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest version of the table at ``path``; returns the version's folder.
 
     ``df`` may read an older version of the same table.  Of two writers at once, one fails.
     """
-    spark = df.sparkSession
-    new = version_path(path, max(_versions(spark, path, finished=False), default=0) + 1)
+    new = version_path(path, max(_versions(df.sparkSession, path, finished=False), default=0) + 1)
     df.write.parquet(new)
-    return spark.read.schema(df.schema).parquet(new)
+    return new
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """``write_version``, returning the table as stored."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
+
+
+def drop_version(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``write_version`` returned to the same run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

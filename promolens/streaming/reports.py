@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,11 +14,10 @@ from promolens.functions.brackets import discount_bracket
 from promolens.functions.money import money_sum, ratio
 from promolens.operators.reports import bracket_totals, kpis_from_totals, metrics_from_totals
 from promolens.schema import EXPOSURES, PURCHASES
-from promolens.sources.parquet import write_parquet
-from promolens.sources.serving import is_missing
+from promolens.sources.versions import drop_version, read_published, write_version
 
-VERSION = "_version"
-SLOT = "slot"
+# Versions of a report that one run leaves in place.
+KEPT = 20
 
 # Files per micro-batch unless a caller says otherwise: keeps a backlog
 # (say, after an outage) from turning into one enormous batch.
@@ -70,23 +69,10 @@ def _identity(df: DataFrame) -> DataFrame:
     return df
 
 
-def _results(spark: SparkSession, result_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(result_path)
-    except AnalysisException as error:
-        if is_missing(error):
-            return None
-        raise
-
-
-def _latest(results: DataFrame) -> int | None:
-    return results.agg(F.max(VERSION)).first()[0]
-
-
 def read_report(spark: SparkSession, result_path: str) -> DataFrame:
-    """The report as the latest finished batch left it."""
-    results = spark.read.parquet(result_path)
-    return results.where(F.col(VERSION) == F.lit(_latest(results))).drop(VERSION, SLOT)
+    """The report as the latest finished batch left it; later batches do not disturb it
+    until ``KEPT`` more have finished."""
+    return read_published(spark, result_path)
 
 
 def start_report(totals: DataFrame, finish: Callable[[DataFrame], DataFrame], result_path: str,
@@ -95,15 +81,16 @@ def start_report(totals: DataFrame, finish: Callable[[DataFrame], DataFrame], re
     """Maintain ``finish(totals)`` at ``result_path``.
 
     The streaming aggregation runs in complete mode, so every micro-batch
-    sees the full (small) set of totals.  Versions of the report take turns
-    in two folders, each a single file, so ``read_report`` finds a complete
-    one while the next is being written.
+    sees the full (small) set of totals and publishes them as a version of
+    their own.  The last ``KEPT`` versions of this run stay, for readers that
+    still use them.
     """
+    written: deque[str] = deque()
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        earlier = _results(batch.sparkSession, result_path)
-        version = 1 + ((_latest(earlier) or 0) if earlier is not None else 0)
-        write_parquet(finish(batch).withColumn(VERSION, F.lit(version).cast("bigint")),
-                      f"{result_path}/{SLOT}={version % 2}", single_file=True)
+        written.append(write_version(finish(batch).repartition(1), result_path))
+        if len(written) > KEPT:
+            drop_version(batch.sparkSession, written.popleft())
 
     writer = (totals.writeStream.outputMode("complete")
               .foreachBatch(write_batch)

@@ -18,6 +18,16 @@ def test_accepts_queries(spark, sf0001):
     assert [r[0] for r in ordered.collect()] == sorted(r[0] for r in ordered.collect())
 
 
+@pytest.mark.parametrize("text", ["SELECT count(*) AS n FROM purchases; -- all orders", "SELECT count(*) AS n FROM purchases -- all;",
+                                  "/* all */ SELECT count(*) AS n FROM purchases ; /* that; is */ ;\n"])
+def test_comments_may_follow_the_query(spark, sf0001, text):
+    assert sql.run_readonly_sql(spark, sf0001, text).first()["n"] == src.purchases(spark, sf0001).count()
+
+
+def test_literal_that_looks_like_the_end_stays(spark, sf0001):
+    assert sql.run_readonly_sql(spark, sf0001, "SELECT '; -- ' AS a").first()["a"] == "; -- "
+
+
 @pytest.mark.parametrize("text", [
     "DROP TABLE purchases", "INSERT INTO purchases SELECT * FROM purchases",
     "SET spark.sql.shuffle.partitions = 1", "SELECT 1; DROP VIEW purchases", "",

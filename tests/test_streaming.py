@@ -1,5 +1,7 @@
 """Streaming reports: files arrive in batches, the job stops and resumes."""
 
+import os
+
 import pytest
 
 from promolens.operators import experiments as exp_ops
@@ -8,6 +10,7 @@ from promolens.session import run_dir
 from promolens.sources import tables as src
 from promolens.sources.feed import split_feed
 from promolens.streaming.feed import read_ingested, read_quarantine, run_feed_ingest
+from promolens.sources.versions import version_path
 from promolens.streaming.reports import read_report, run_report
 
 from .compare import assert_same, rows_of_spark
@@ -76,12 +79,20 @@ def test_unfinished_version_leaves_the_report_readable(spark, sf0001):
     land_in_files(src.purchases(spark, sf0001), f"{work}/landing", 3)
     out = run_report(spark, "kpis", f"{work}/landing", f"{work}/kpis", f"{work}/ck", max_files_per_trigger=1)
     expected = rows_of_spark(out)
-    # The fourth version would go to folder 0, which holds nothing until its file is finished.
-    spare = f"{work}/kpis/slot=0"
-    spark.createDataFrame([], spark.read.parquet(spare).schema).write.mode("overwrite").parquet(spare)
+    os.makedirs(version_path(f"{work}/kpis", 4))      # a version that was never finished
     assert rows_of_spark(read_report(spark, f"{work}/kpis")) == expected
 
 
+def test_reader_keeps_its_report_while_batches_go_on(spark, sf0001):
+    work = run_dir(spark, "test-stream-reader")
+    land_in_files(src.purchases(spark, sf0001), f"{work}/landing", 1)
+    reader = run_report(spark, "kpis", f"{work}/landing", f"{work}/kpis", f"{work}/ck")
+    before = src.purchases(spark, sf0001).count()
+    src.purchases(spark, sf0001).repartition(6).write.mode("append").parquet(f"{work}/landing")
+    latest = run_report(spark, "kpis", f"{work}/landing", f"{work}/kpis", f"{work}/ck", max_files_per_trigger=1)
+    assert reader.first()["orders"] == before and latest.first()["orders"] == 2 * before
+
+
 def test_command_line_once(spark, sf0001):
     from promolens.streaming.__main__ import main
     work = run_dir(spark, "test-stream-cli")
