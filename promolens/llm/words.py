@@ -7,6 +7,7 @@ inside a multi-byte character, so cutting bytes equals cutting characters.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Every ASCII byte but digits and letters.
 PUNCTUATION = bytes(b for b in range(0x80)
                     if not (0x30 <= b <= 0x39 or 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A))
+#: Words above this length are hashed by blake2b: sums of powers agree for some pairs of
+#: long regular words.
+LONG_WORD = 32
 #: Bytes hashed in one go; a longer text is hashed alone.
 SLICE_BYTES = 1 << 21
 
@@ -54,6 +58,7 @@ class Splitter:
         lower = np.arange(256)
         if fold:
             lower[0x41:0x5B] += 0x20
+        self.lower = bytes(lower.astype(np.uint8))
         self.value = np.where(self.is_word, mix(lower.astype(np.uint64) + np.uint64(1)), np.uint64(0))
         self.power = self.inverse = np.ones(1, np.uint64)
 
@@ -86,6 +91,9 @@ class Splitter:
         if len(start):
             h = np.add.reduceat(self.value[text] * self.power[:len(text)], start)
             h = mix(h * self.inverse[start])
+            for i in np.flatnonzero(end - start > LONG_WORD).tolist():
+                word = text[start[i]:end[i]].tobytes().translate(self.lower)
+                h[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         else:
             h = np.zeros(0, np.uint64)
         return Words(text, start, end, h, np.searchsorted(start, offsets))

@@ -61,3 +61,10 @@ def test_exact_duplicates_equal_grouping_by_text(spark, capacity, bits):
 def test_no_documents(spark):
     assert exact_duplicates(frame(spark, [])).count() == 0
     assert near_duplicates(frame(spark, [])).count() == 0
+
+
+def test_regular_long_words_stay_apart(spark):
+    """Sums of powers agree for these two words, so a polynomial hash takes them for equal."""
+    ones = [bin(k).count("1") % 2 for k in range(1024)]
+    rows = [(k, "".join("ab"[one ^ k] for one in ones), "aa", "s", 1, "x", 5) for k in range(2)]
+    assert {r.component_id for r in near_duplicates(frame(spark, rows)).collect()} == {0, 1}

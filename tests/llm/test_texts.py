@@ -119,3 +119,14 @@ def test_catalog_reads_whole_records(spark):
     assert read_catalog(spark, path).count() == 1
     with pytest.raises(Exception, match="damaged record"):
         read_catalog(spark, damaged).collect()
+
+
+def test_regular_long_words_get_their_own_ids(spark):
+    """A polynomial hash takes these two words for equal."""
+    ones = [bin(k).count("1") % 2 for k in range(1024)]
+    texts = ["".join("ab"[one ^ k] for one in ones) for k in range(2)]
+    path = run_dir(spark, "test_tokens")
+    write_tokens(frame(spark, [(k, t, "aa", "s", 1, "x", 5) for k, t in enumerate(texts)]), path, default_tokenizer(), words_apart=True)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    assert {r.doc_id: r.ids for r in read_tokens(spark, path).collect()} == {
+        k: tokenizer.encode(t, add_special_tokens=False).ids + [2] for k, t in enumerate(texts)}
