@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.brackets import discount_bracket, discount_bracket_lenient
+from promolens.functions.brackets import UNKNOWN, discount_bracket, discount_bracket_lenient
 from promolens.functions.display import round_doubles
 from promolens.functions.money import discount_amount, half_up_2, money_sum, ratio
 from promolens.operators.filters import filter_discount
@@ -31,11 +31,13 @@ def with_bracket(purchases: DataFrame, lenient: bool = False) -> DataFrame:
         discount_amount(F.col("original_price"), F.col("final_price")).alias("discount_amount"))
 
 
-def bracket_totals(purchases: DataFrame, bracket: Callable[[Column], Column] = discount_bracket) -> DataFrame:
+def bracket_totals(purchases: DataFrame, bracket: Callable[[Column], Column] = discount_bracket,
+                   within: tuple[str, ...] = ()) -> DataFrame:
     """Additive per-bracket totals from which every bracket and KPI figure
-    derives: row and order counts, the price sums and their value counts."""
+    derives: row and order counts, the price sums and their value counts.
+    They are kept apart by the columns ``within``."""
     return (purchases
-            .groupBy(bracket(F.col("discount_percent")).alias("discount_bracket"))
+            .groupBy(*within, bracket(F.col("discount_percent")).alias("discount_bracket"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("order_id").alias("order_ids"),
                  money_sum(F.col("final_price")).alias("gmv"),
@@ -90,17 +92,22 @@ def kpi_columns(positive_guard: bool = True) -> list[Column]:
     (with ``positive_guard=False``: unless it is non-zero, the database
     dashboard's rule).
     """
-    sf = F.coalesce(F.col("gmv"), F.lit(0)).cast(GMV_TYPE)
-    guard = (F.col("original") > 0) if positive_guard else (F.col("original") != 0)
     return [
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("orders"),
-        sf.alias("gmv"),
+        F.coalesce(F.col("gmv"), F.lit(0)).cast(GMV_TYPE).alias("gmv"),
         ratio(F.col("gmv"), F.col("final_prices")).alias("aov"),
-        F.when(guard, F.lit(100.0) * (F.lit(1.0) - sf.cast("double") / F.col("original").cast("double")))
-        .otherwise(F.lit(0.0)).alias("avg_discount_pct"),
+        weighted_discount(positive_guard),
     ]
 
 
+def weighted_discount(positive_guard: bool = True) -> Column:
+    """``avg_discount_pct`` of the KPIs, from summed totals."""
+    guard = (F.col("original") > 0) if positive_guard else (F.col("original") != 0)
+    paid = F.coalesce(F.col("gmv"), F.lit(0)).cast("double")
+    return (F.when(guard, F.lit(100.0) * (F.lit(1.0) - paid / F.col("original").cast("double")))
+            .otherwise(F.lit(0.0)).alias("avg_discount_pct"))
+
+
 def sum_totals() -> list[Column]:
     """Global sums of additive totals, e.g. of ``bracket_totals`` rows."""
     return [F.sum(c).alias(c) for c in TOTAL_SUMS]
@@ -312,3 +319,24 @@ def split_bracket_and_campaign(grouped: DataFrame, campaigns: DataFrame) -> tupl
     by_campaign = (per_campaign.join(types, "campaign_id", "left")
                    .select("campaign_id", "campaign_type", "orders", "gmv", "avg_discount_pct"))
     return brackets, by_campaign
+
+
+def regional_discount_report(purchases: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Bracket figures per nation, per region and over everything, each also over all brackets.
+
+    ``purchases`` carry a ``nation_key``.  A null region, nation or bracket marks a total over it;
+    orders of a nation or region that the lookup tables lack go by ``Unknown``.  Orders are added
+    up per nation before they meet the lookup tables, and subtotals come from these sums.
+    """
+    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left").select(
+        F.col("n_nationkey").alias("nation_key"), "r_name", "n_name")
+    known = lambda name: F.coalesce(name, F.lit(UNKNOWN))
+    totals = (bracket_totals(purchases, within=("nation_key",)).join(places, "nation_key", "left")
+              .withColumns({"region": known("r_name"), "nation": known("n_name")}))
+    levels = [["region", "nation"], ["region"], []]
+    sets = [[F.col(c) for c in level + bracket] for level in levels for bracket in (["discount_bracket"], [])]
+    sums = totals.groupingSets(sets, "region", "nation", "discount_bracket").agg(
+        F.sum("rows").alias("rows"), F.sum("gmv").cast(GMV_TYPE).alias("gmv"),
+        F.sum("original").cast(GMV_TYPE).alias("original"), F.sum("discount_cost").cast("decimal(23,2)").alias("discount_cost"))
+    return metrics_from_totals(sums, keep=("region", "nation")).select(
+        "region", "nation", "discount_bracket", "orders", "gmv", "discount_cost", weighted_discount(), "roi_proxy")

@@ -21,7 +21,7 @@ from promolens.sources.csv import write_csv
 from promolens.sources.parquet import write_parquet
 
 MODULES = ("orders", "campaigns", "experiments", "dashboards", "feed", "batch", "refresh", "sql",
-           "io", "streams", "curation", "effects")
+           "io", "streams", "curation", "effects", "customers")
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

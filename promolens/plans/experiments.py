@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from promolens.functions.display import fixed_text, percent_text
 from promolens.functions.stats import ERFC_COEFFICIENTS
 from promolens.operators import experiments as exp_ops
+from promolens.operators.events import exposures_from_events
 from promolens.plans.state import EXAMPLE_VARIANTS
 from promolens.sources import tables as src
+from promolens.sources.versions import publish
 
 
 def p_value_sql(z: str) -> str:
@@ -178,3 +180,8 @@ def formatted_ab_result(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(fixed_text(F.col("p_value"), 4), F.lit("N/A")).alias("p_value_text"),
         F.when(F.col("p_value") < 0.05, F.lit("significant"))
         .when(F.col("p_value") >= 0.05, F.lit("not significant")).alias("verdict"))
+
+
+def publish_event_exposures(events: DataFrame, path: str, hours: int = 24) -> DataFrame:
+    """Count the exposures of ``events`` anew and publish them as the newest table at ``path``."""
+    return publish(exposures_from_events(events, hours), path)

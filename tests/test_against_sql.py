@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from promolens.plans import (batch, campaigns, curation, dashboards, effects, experiments, feed, io, orders, refresh, sql,
-                             streams)
+from promolens.plans import (batch, campaigns, curation, customers, dashboards, effects, experiments, feed, io, orders,
+                             refresh, sql, streams)
 
 from .compare import assert_same, duck, rows_of_duck, rows_of_spark
 from .conftest import data_root
@@ -20,6 +20,9 @@ CASES = [
     (effects.margin_curve, effects.MARGIN_CURVE_SQL),
     (effects.incremental_roi, effects.INCREMENTAL_ROI_SQL),
     (effects.recommended_discount, effects.RECOMMENDED_DISCOUNT_SQL),
+    (customers.customer_scores, customers.CUSTOMER_SCORES_SQL),
+    (customers.bundle_candidates, customers.BUNDLE_CANDIDATES_SQL),
+    (customers.genuine_discounts, customers.GENUINE_DISCOUNTS_SQL),
     (orders.bracket_metrics, orders.BRACKET_METRICS_SQL),
     (orders.bracket_metrics_lenient, orders.BRACKET_METRICS_LENIENT_SQL),
     (orders.rounded_bracket_metrics, orders.ROUNDED_BRACKET_METRICS_SQL),
