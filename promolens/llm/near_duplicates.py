@@ -7,10 +7,11 @@ agree.  Documents whose registers agree over a whole band become candidates; a j
 likelihood of the agreeing, larger and smaller registers drops hopeless candidates;
 the rest is decided by the exact Jaccard similarity of the full sets.
 
-Candidates of a bucket are first compared with its smallest document only.  Buckets
-that this leaves in several components are compared in blocks, so every candidate
-pair is either already connected or has been decided, and no pair is emitted unless
-it is a link.
+Documents with equal sets are one class from the start, and only its smallest document
+is compared with others.  Candidates of a bucket are first compared with its smallest
+document.  Where this leaves a bucket in several components, the documents outside the
+largest one are compared with the whole bucket in blocks.  So every candidate pair is
+either already connected or has been decided, and no pair is emitted unless it is a link.
 """
 
 from __future__ import annotations
@@ -176,17 +177,20 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 
 def _hopeful(percent: int) -> Callable:
-    """Of each block, the documents with a likely partner in another component."""
+    """Of each block, the documents with a likely partner in another component.
+
+    Only the rows marked ``turn`` are compared with the others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _runs(batches, 3):
             component = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
-            if component.max() == 0:
+            turns = np.flatnonzero(block["turn"].to_numpy())
+            if component.max() == 0 or not len(turns):
                 continue
             registers = np.frombuffer(b"".join(block["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
             n = block["n"].to_numpy()
             found = np.zeros(len(n), bool)
-            # Rows of the most frequent component need no turn of their own: a pair has another side.
-            for i in np.flatnonzero(component != np.bincount(component).argmax()):
+            for i in turns:
                 x = registers[i]
                 ok = (component != component[i]) & likely(
                     (registers == x).sum(1), (registers < x).sum(1), (registers > x).sum(1), n[i], n, percent)
@@ -194,17 +198,18 @@ def _hopeful(percent: int) -> Callable:
                     found |= ok
                     found[i] = True
             if found.any():
-                kept = block.select(["key", "low", "high", "id", "component"]).filter(pa.array(found))
+                kept = block.select(["key", "low", "high", "turn", "id", "component"]).filter(pa.array(found))
                 yield from kept.combine_chunks().to_batches()
     return run
 
 
 def _block_links(percent: int) -> Callable:
-    """Links between the components of each block, one for each pair of components joined."""
+    """Pairs of components that a block links, one for each pair joined."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _runs(batches, 3):
             component = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
-            if component.max() == 0:
+            turns = np.flatnonzero(block["turn"].to_numpy())
+            if component.max() == 0 or not len(turns):
                 continue
             sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
             n = np.array([len(s) for s in sets])
@@ -212,7 +217,7 @@ def _block_links(percent: int) -> Callable:
             vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
             mine = np.zeros(len(vocabulary), bool)
             links = []
-            for i in np.flatnonzero(component != np.bincount(component).argmax()):
+            for i in turns:
                 own = codes[starts[i]:starts[i] + n[i]]
                 mine[own] = True
                 common = np.add.reduceat(mine[codes], starts, dtype=np.int64)
@@ -222,9 +227,9 @@ def _block_links(percent: int) -> Callable:
                     links.append((i, near[component[near] == c][0]))
                     component[component == c] = component[i]
             if links:
-                ids = block["id"].combine_chunks()
+                named = block["component"].combine_chunks()
                 a, b = np.array(links).T
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["id", "lead"])
+                yield pa.RecordBatch.from_arrays([named.take(pa.array(a)), named.take(pa.array(b))], ["a", "b"])
     return run
 
 
@@ -250,9 +255,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Equal sets are one class, which its smallest document stands for.
     some = sketches.where("n > 0 and id is not null")
     same = ["n", "mark", "mark2"]
-    classes = some.groupBy(*same).agg(F.min("id").alias("lead"))
-    copies = some.select("id", *same).join(classes, same).where("id <> lead").select("id", "lead")
-    leads = saved(some.join(classes, same).where("id = lead").drop("lead").dropDuplicates(["id", *same]), "leads")
+    leads = saved(some.groupBy(*same).agg(F.min("id").alias("id"), F.first("registers").alias("registers"),
+                                          F.first("bands").alias("bands")), "leads")
+    owned = some.select("id", *same).join(leads.select(*same, F.col("id").alias("lead")), same).select("id", "lead")
+    homes = saved(owned.groupBy("id").agg(F.min("lead").alias("home"), F.max("lead").alias("last")), "homes")
+    # A document with several texts links their classes.
+    texts = owned.join(homes.where("home <> last"), "id").where("lead <> home").select(F.col("lead").alias("id"), "home")
 
     rows = leads.select("id", F.explode("bands").alias("key"))
     buckets = rows.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("size")).where("size > 1")
@@ -277,34 +285,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     sets = saved(full_sets(pairs.select("id").union(pairs.select("lead"))), "sets")
     links = saved(pairs.join(sets, "id").join(sets.toDF("lead", "shingles2"), "lead")
-                  .where(_linked(percent)("shingles", "shingles2")).select("id", "lead").union(copies), "links")
+                  .where(_linked(percent)("shingles", "shingles2")).select("id", "lead").union(texts), "links")
     found = connected_components(links)
 
-    # What is still apart in a bucket of three or more is compared in blocks.
+    # What is still apart in a bucket of three or more is compared in blocks.  The documents outside the
+    # bucket's largest component take turns; each block holds some of them and a part of the bucket.
     apart = members.where("size > 2").join(found, "id", "left").select(
-        "key", "id", "size", F.coalesce("component", "id").alias("component"))
-    several = apart.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    apart = apart.join(several.select("key"), "key", "left_semi")
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    apart = (apart.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     "id", "component"))
-    place = StructType([StructField("key", LongType()), StructField("low", apart.schema["low"].dataType),
-                        StructField("high", apart.schema["high"].dataType), StructField("id", kind),
-                        StructField("component", kind)])
+        "key", "id", F.coalesce("component", "id").alias("component"))
+    several = (apart.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+               .where("size > most"))
+    blocks = lambda rows: F.ceil(rows / BLOCK).cast("int")
+    apart = (apart.join(several, "key").withColumn("lows", blocks(F.col("size") - F.col("most")))
+             .withColumn("highs", blocks(F.col("size"))))
+    own = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    columns = lambda low, high, turn: ["key", low.alias("low"), high.alias("high"), F.lit(turn).alias("turn"), "id", "component"]
+    apart = (apart.select(*columns(every("lows"), own("highs"), False))
+             .union(apart.where("component <> largest").select(*columns(own("lows"), every("highs"), True))))
     block = ["key", "low", "high"]
-    hopeful = saved(apart.join(registers, "id").select(*block, "id", "component", "n", "registers")
-                    .repartition(*block).sortWithinPartitions(*block).mapInArrow(_hopeful(percent), place), "hopeful")
-    more = (hopeful.join(full_sets(hopeful.select("id")), "id").select(*block, "id", "component", "shingles")
-            .repartition(*block).sortWithinPartitions(*block)
-            .mapInArrow(_block_links(percent), StructType([StructField("id", kind), StructField("lead", kind)])))
-    more = saved(more, "links")
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
+    hopeful = saved(apart.join(registers, "id").select(*apart.columns, "n", "registers")
+                    .repartition(*block).sortWithinPartitions(*block).mapInArrow(_hopeful(percent), apart.schema), "hopeful")
+    placed = (homes.join(found.toDF("home", "component"), "home", "left")
+              .select("id", F.coalesce("component", "home").alias("component")))
+    if not hopeful.isEmpty():
+        joined = saved(hopeful.join(full_sets(hopeful.select("id")), "id").select(*apart.columns, "shingles")
+                       .repartition(*block).sortWithinPartitions(*block)
+                       .mapInArrow(_block_links(percent), StructType([StructField("a", kind), StructField("b", kind)])), "links")
+        if not joined.isEmpty():
+            roots = connected_components(joined).toDF("component", "root")
+            placed = placed.join(roots, "component", "left").select("id", F.coalesce("root", "component").alias("component"))
 
     return (sketches.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"))
-            .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .join(placed.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
@@ -312,11 +325,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate component, all columns kept.
 
-    The document with the smallest doc_id stays.  Of rows that repeat its doc_id one
-    stays; rows without a doc_id all stay.
+    The document with the smallest doc_id stays, with all of its texts if its doc_id has
+    several.  Rows that repeat both stay once; rows without a doc_id all stay.
     """
     kept = near_duplicates(docs, words, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
             .union(docs.where("doc_id is null")))
 
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from promolens.llm import near_duplicates as near_duplicates_module
 from promolens.llm.exact_duplicates import exact_duplicates
 from promolens.llm.near_duplicates import keep_one_of_each, near_duplicates
 from tests.llm.corpus import documents, frame
@@ -15,9 +16,19 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(len(words) - n, 0) + 1)} if words else set()
 
 
-@pytest.mark.parametrize("n,percent", [(3, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(spark, n, percent):
-    rows = [(r[0], shingles(r[1], n)) for r in documents()]
+def chained(count):
+    """Texts that each share all but one word with the next, so that one bucket holds several components."""
+    words = [f"w{k}" for k in range(60 + count)]
+    return [(1000 + k, " ".join(words[k:k + 60]), "aa", "s", 1, "x", 5) for k in range(count)]
+
+
+@pytest.mark.parametrize("n,percent,block", [(3, 85, 1000), (3, 97, 3), (5, 80, 3)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, n, percent, block):
+    """Small blocks cut the buckets into many pieces; one document has three texts."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
+    table = documents() + chained(12)[::2]
+    table += [(70, *table[12][1:]), (70, *table[14][1:]), (70, "apart from all others", "aa", "s", 1, "x", 5), (70, None, "aa", "s", 1, "x", 5)]
+    rows = [(r[0], shingles(r[1], n)) for r in table]
     component = {i: i for i, _ in rows if i is not None}
     changed = True
     while changed:
@@ -29,7 +40,7 @@ def test_near_duplicates_equal_all_pairs(spark, n, percent):
                     changed |= component[i] != low or component[j] != low
                     component[i] = component[j] = low
     want = sorted(((i, len(s), component.get(i), i is None or i == component[i]) for i, s in rows), key=str)
-    got = sorted((tuple(r) for r in near_duplicates(frame(spark), n, percent).collect()), key=str)
+    got = sorted((tuple(r) for r in near_duplicates(frame(spark, table), n, percent).collect()), key=str)
     assert got == want
 
 
@@ -40,6 +51,8 @@ def test_one_document_of_each_group_stays(spark):
     groups = {r.component_id for r in near_duplicates(docs, 3, 85).collect()} - {None}
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(groups)
     assert keep_one_of_each(frame(spark, [])).count() == 0
+    several = [(1, "one text", *[None] * 5), (1, "one text", *[None] * 5), (1, "another", *[None] * 5), (2, "ONE text", *[None] * 5)]
+    assert sorted(r.text for r in keep_one_of_each(frame(spark, several)).collect()) == ["another", "one text"]
 
 
 @pytest.mark.parametrize("capacity,bits", [(50_000, 64), (3, 64), (3, 2)])
