@@ -2,7 +2,8 @@
 
 Two recurrent passes, one from each side, give every byte of a text a state; a softmax
 over both states labels the byte with a language.  A document's probabilities are the
-means over its bytes.  The network is trained in numpy by backpropagation through time.
+means over its bytes.  Texts are read whole but in windows of 64 bytes, and no state
+carries over from one window to the next.  The network is trained in numpy by backpropagation through time.
 """
 
 from __future__ import annotations

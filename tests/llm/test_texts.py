@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from promolens.llm.archive import read_catalog, read_records, write_archive
 from promolens.llm.decontamination import find_benchmark_text, without_benchmark_documents, without_benchmark_spans
 from promolens.llm.grammar import Grammar, compress
-from promolens.llm.mixing import mix_sources, take_mix
+from promolens.llm.mixing import mix_sources, source_targets, take_mix
 from promolens.llm.tokens import default_tokenizer, read_token_range, read_tokens, write_tokens
 from promolens.session import run_dir
 from tests.llm.corpus import documents, frame
@@ -61,6 +61,25 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(frame(spark, [])).count() == 0 and mix_sources(frame(spark)).count() == len(documents())
 
 
+@pytest.mark.parametrize("sizes", [{"a": 100, "b": 100, "c": 100, "d": 100}, {"Z": 10, "a": 1000, "b": 3, "é": 500, None: 40},
+                                   {"a": 1, "b": 2000, "c": 0, "d": 7, "e": 90, "f": 300}, {None: 5}])
+def test_targets_equal_refilling_step_by_step(spark, sizes):
+    """Shares go out by weight; whatever a full source leaves goes round again."""
+    names = sorted((n for n in sizes if n is not None)) + [n for n in sizes if n is None]
+    weight = {n: (5, 2, 1)[k % 3] for k, n in enumerate(names)}
+    left, given = 1.5 * sum(sizes.values()), dict.fromkeys(names, 0.0)
+    while left > 1e-9:
+        hungry = [n for n in names if given[n] < 2 * sizes[n] - 1e-9]
+        total = sum(weight[n] for n in hungry)
+        wanted = {n: given[n] + left * weight[n] / total for n in hungry}
+        left = sum(max(wanted[n] - 2 * sizes[n], 0) for n in hungry)
+        given.update({n: min(wanted[n], 2 * sizes[n]) for n in hungry})
+    rows = spark.createDataFrame([(n, part) for n, size in sizes.items() for part in (size // 3, size - size // 3)],
+                                 "source string, size bigint")
+    got = {r.source: (r.source_size, r.target) for r in source_targets(rows).collect()}
+    assert got == {n: (sizes[n], pytest.approx(given[n], abs=1e-6)) for n in names}
+
+
 def test_token_files_return_what_whole_texts_encode_to(spark):
     path = run_dir(spark, "test_tokens")
     write_tokens(frame(spark), path, default_tokenizer(), words_apart=True)
