@@ -14,6 +14,12 @@ from promolens.sources.parquet import staged
 
 GMV_TYPE = "decimal(22,2)"
 DIGIT = 16              # bits counted in one pass of ``values_at_ranks``
+ROWS_PER_TASK = 500_000  # rows that one task groups; each takes up to 1 KB of its memory
+
+
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """How many tasks should group ``rows`` rows, so that one needs no more memory when tables grow."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
 def values_at_ranks(df: DataFrame, columns: list[str], ranks: list[int]) -> dict[str, list[int]]:
@@ -48,7 +54,8 @@ def customer_scores(purchases: DataFrame) -> DataFrame:
     customers score alike.  Repeated rows count once.
     """
     # Placed by customer and order, rows need no second shuffle to drop repeats and add up orders.
-    rows = purchases.select(PURCHASE_COLUMNS).repartition("customer_id", "order_id").distinct()
+    tasks = tasks_for(purchases, purchases.count())
+    rows = purchases.select(PURCHASE_COLUMNS).repartition(tasks, "customer_id", "order_id").distinct()
     orders = rows.groupBy("customer_id", "order_id").agg(
         F.max("order_date").alias("day"), money_sum(F.col("final_price")).alias("gmv"),
         F.count("discount_percent").alias("known"),

@@ -1,6 +1,7 @@
 """Customer scores, bundles, forecasts, genuine discounts, regional figures and event exposures on small tables."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from promolens.operators import customers
 from promolens.operators.customers import bundle_candidates, customer_scores, values_at_ranks
 from promolens.operators.events import exposures_from_events
 from promolens.operators.forecast import sales_forecast
@@ -38,6 +40,21 @@ def test_customer_scores_count_who_does_worse(spark):
     assert customer_scores(spark.createDataFrame([], PURCHASES)).collect() == []
 
 
+def planned_tasks(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [int(n) for n in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan)]
+
+
+def test_more_orders_are_scored_by_more_tasks(spark, monkeypatch):
+    """The rows that one task groups stay as many, however large the table is."""
+    plans = []
+    monkeypatch.setattr(customers, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(customers, "staged", lambda df, job: plans.append(df) or df)
+    for n in (400, 800):
+        customer_scores(spark.createDataFrame([order(k, 0, k) for k in range(n)], PURCHASES))
+    assert [planned_tasks(df) for df in plans] == [[40], [80]]
+
+
 @pytest.mark.parametrize("least", [1, 3, 5])
 def test_bundles_equal_counting_all_pairs(spark, least):
     """Some customers buy nearly everything; their pairs count like any other."""
