@@ -88,16 +88,27 @@ def bundle_candidates(purchases: DataFrame, min_customers: int = 10) -> DataFram
     """
     bought = staged(purchases.select("customer_id", "product_id").distinct(), "bought_products")
     baskets = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    everyone = baskets.count()
-    largest = [r.customer_id for r in baskets.orderBy(F.desc("n"), "customer_id").limit(max(min_customers, 1) - 1).collect()]
-    large = F.col("customer_id").isin(largest)
+    made = F.col("n") * (F.col("n") - 1) / 2
+    everyone, made_by_all = baskets.agg(F.count(F.lit(1)), F.coalesce(F.sum(made), F.lit(0)).cast("bigint")).first()
+    top = baskets.orderBy(F.desc("n"), "customer_id").limit(max(min_customers, 1) - 1).collect()
+    large = F.col("customer_id").isin([r.customer_id for r in top])
     products = staged(bought.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("customers"), F.collect_list(F.when(large, F.col("customer_id"))).alias("large"))
         .where(F.col("customers") >= min_customers), "bundle_products")
-    others = bought.where(~large).join(products.select("product_id"), "product_id", "left_semi")
-    pairs = (others.select("customer_id", F.col("product_id").alias("product_a"))
-             .join(others.select("customer_id", F.col("product_id").alias("product_b")), "customer_id")
-             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n")))
+    # Pairs are counted within groups of customers first, which keeps frequent pairs from piling up in one task.
+    tasks = tasks_for(bought, made_by_all - sum(r.n * (r.n - 1) // 2 for r in top))
+    product = F.struct("product_id", "in_large")
+    others = (bought.where(~large).join(products.select("product_id", F.size("large").alias("in_large")), "product_id")
+              .select(F.pmod(F.hash("customer_id"), F.lit(tasks)).alias("part"), "customer_id", product.alias("product"))
+              .repartition(tasks, "part").groupBy("part", "customer_id").agg(F.collect_list("product").alias("basket")))
+    pairs = (others.select("part", "basket", F.explode("basket").alias("a"))
+             .select("part", "a", F.explode("basket").alias("b")).where("a.product_id < b.product_id")
+             .groupBy("part", F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.in_large", "b.in_large")).alias("more"))
+             .repartition(tasks, "product_a", "product_b").groupBy("product_a", "product_b")
+             .agg(F.sum("n").alias("n"), F.min("more").alias("more"))
+             # Only pairs that the largest baskets could still complete are looked up there.
+             .where(F.col("n") + F.col("more") >= min_customers).drop("more"))
     both = F.col("n") + F.size(F.array_intersect("large_a", "large_b"))
     return (pairs.join(products.toDF("product_a", "customers_a", "large_a"), "product_a")
             .join(products.toDF("product_b", "customers_b", "large_b"), "product_b")

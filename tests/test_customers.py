@@ -68,6 +68,14 @@ def test_bundles_equal_counting_all_pairs(spark, least):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    """The largest basket makes no pairs; each of the others makes ten."""
+    monkeypatch.setattr(customers, "ROWS_PER_TASK", 10)
+    for n in (40, 80):
+        rows = [order(c * 10 + p, 0, c, p) for c in range(n + 1) for p in range(5 if c else 9)]
+        assert planned_tasks(bundle_candidates(spark.createDataFrame(rows, PURCHASES), 2)) == [n, n]
+
+
 def test_forecast_repeats_weekday_averages(spark):
     """Two weeks of history: three orders each first weekday, one more on a single day."""
     rows = [order(n, day) for n, day in enumerate((0, 0, 0, 7, 7, 7, 8))] + [order(9, 13, category=None, price=None)]
