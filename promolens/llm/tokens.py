@@ -34,10 +34,12 @@ BLOCK = 1 << 19
 SLICE_BYTES, REMEMBERED = 4 << 20, 800_000
 
 #: Letters that no Unicode normalization changes, then ASCII punctuation without apostrophe and ``<``.
-_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:;=-@\[-`{-~]*)")
+#: One line each; other words leave the first group empty.
+_PLAIN = re.compile(r"(?:([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:;=-@\[-`{-~]*)|[^\n]*)\n")
 #: Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+_BYTE_LETTERS = np.arange(256, dtype="<u4")
+_BYTE_LETTERS[sorted(set(range(256)) - set(_PRINTABLE))] = np.arange(0x100, 0x200 - len(_PRINTABLE))
 
 
 class Encoder:
@@ -61,9 +63,28 @@ class Encoder:
         self.parts: dict[str, tuple[int, ...]] = {}   # tuples of numbers cost the garbage collector nothing
         self.look = np.zeros(1 << 21, np.int32)        # entry last seen for the hash's leading bits
         self.hash = np.zeros(REMEMBERED, np.uint64)    # by entry, from 1
+        self.again = np.zeros(REMEMBERED, bool)        # whether later texts had the word too
         self.start = np.zeros(REMEMBERED + 1, np.int64)
         self.ids = np.zeros(1 << 20, np.uint32)
 
+    def _make_room(self, more: int) -> None:
+        """Forget the words that did not come again, or all where that leaves too little room."""
+        hashes, entries = self.known
+        start, ids, often = self.start, self.ids, self.again[entries]
+        hashes, entries = hashes[often], entries[often]
+        self._forget()
+        if len(entries) > REMEMBERED // 2 or len(entries) + more + 1 >= REMEMBERED:
+            if more + 1 >= REMEMBERED:   # one text of that many words
+                self.hash, self.again = np.zeros(more + 2, np.uint64), np.zeros(more + 2, bool)
+                self.start = np.zeros(more + 3, np.int64)
+            return
+        self.count = n = len(entries)
+        self.known = hashes, np.arange(1, n + 1, dtype=np.int32)
+        self.hash[1:n + 1] = hashes
+        sizes = start[entries + 1] - start[entries]
+        self.start[2:n + 2] = np.cumsum(sizes)
+        self.ids = ids[_ranges(start[entries], sizes)]
+
     def slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All ids of some texts, and how many each text has; slices follow each other."""
         if not self.words_apart:
@@ -81,19 +102,15 @@ class Encoder:
             entry = self._entries(words)
             start = self.start[entry]
             n = self.start[entry + 1] - start
-            ends = np.r_[0, np.cumsum(n)]
-            ids = self.ids[np.repeat(start - ends[:-1], n) + np.arange(ends[-1])]
-            yield ids, np.diff(ends[words.first])
+            yield self.ids[_ranges(start, n)], np.diff(np.r_[0, np.cumsum(n)][words.first])
 
     def _entries(self, words: Words) -> np.ndarray:
         """Each word's entry, encoding the words not seen before."""
-        if self.count + len(words.hash) + 1 >= REMEMBERED:
-            self._forget()
-        if len(words.hash) + 1 >= REMEMBERED:   # one text of that many words
-            self.hash, self.start = np.zeros(len(words.hash) + 2, np.uint64), np.zeros(len(words.hash) + 3, np.int64)
         place = (words.hash >> np.uint64(43)).astype(np.int64)
         entry = self.look[place]
-        unseen = np.flatnonzero(self.hash[entry] != words.hash)
+        seen = self.hash[entry] == words.hash
+        self.again[entry[seen]] = True
+        unseen = np.flatnonzero(~seen)
         if not len(unseen):
             return entry
         hashes, first, back = np.unique(words.hash[unseen], return_index=True, return_inverse=True)
@@ -101,12 +118,14 @@ class Encoder:
         place_in = np.searchsorted(known, hashes)
         old = np.r_[known, np.uint64(0)][place_in] == hashes
         at = np.where(old, np.r_[entries, np.int32(0)][place_in], 0)
+        self.again[at] = True
         new = np.flatnonzero(at == 0)
+        if self.count + len(new) + 1 >= len(self.hash):
+            self._make_room(len(np.unique(words.hash)))
+            return self._entries(words)
         if len(new):
             where = unseen[first[new]]
-            text = words.text.tobytes()
-            found = self._encode([text[a:b].decode() for a, b in
-                                  zip(words.start[where].tolist(), words.end[where].tolist())])
+            found = self._encode(words.text, words.start[where], words.end[where])
             low = self.count + 1
             self.count += len(new)
             at[new] = np.arange(low, low + len(new))
@@ -122,34 +141,49 @@ class Encoder:
         entry[unseen] = at[back]
         return entry
 
-    def _encode(self, words: list[str]) -> list[Sequence[int]]:
+    def _encode(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[Sequence[int]]:
         """Ids of single words; plain ones go straight to the vocabulary's merges."""
+        sizes = end - start + 1
+        lines = text[np.minimum(_ranges(start, sizes), len(text) - 1)]
+        lines[np.cumsum(sizes) - 1] = 0x0A
+        words = lines.tobytes().decode()
+        plain = _PLAIN.findall(words)
+        # What lower-casing does to the bytes of plain words; sharp s, C3 9F, stays.
+        capital = (lines >= 0x41) & (lines <= 0x5A)
+        capital[1:] |= (lines[:-1] == 0xC3) & (lines[1:] < 0x9F)
+        lines[capital] += 0x20
+        spelled = np.where(lines == 0x0A, np.uint32(0x0A), _BYTE_LETTERS[lines]).tobytes().decode("utf-32-le").split("\n")
         if len(self.parts) > 50_000:
             self.parts.clear()
         parts, model = self.parts, self.tokenizer.model
         out, rest = [], []
-        for word in words:
-            plain = _PLAIN.fullmatch(word)
-            if not plain:
+        for (letters, marks), word in zip(plain, spelled):
+            if not letters:
                 rest.append(len(out))
-                out.append(word)
+                out.append(())
                 continue
-            letters, marks = plain.groups()
-            letters = letters.lower()
-            if (ids := parts.get(letters)) is None:
-                spelled = letters if letters.isascii() else \
-                    letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = parts[letters] = tuple([t.id for t in model.tokenize(spelled)])
+            if marks:
+                word = word[:-len(marks)]
+            if (ids := parts.get(word)) is None:
+                ids = parts[word] = tuple([t.id for t in model.tokenize(word)])
             if marks:
                 if (more := parts.get(marks)) is None:
                     more = parts[marks] = tuple([t.id for t in model.tokenize(marks)])
                 ids = ids + more
             out.append(ids)
-        for k, found in zip(rest, self.tokenizer.encode_batch_fast([out[k] for k in rest], add_special_tokens=False)):
-            out[k] = found.ids
+        if rest:
+            words = words.split("\n")
+            for k, found in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
+                out[k] = found.ids
         return out
 
 
+def _ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of consecutive ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 _encoders: dict[tuple[str, bool], Encoder] = {}   # one per Python worker, so that tasks share remembered words
 
 

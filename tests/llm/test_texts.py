@@ -1,13 +1,16 @@
 """Decontamination, mixing, token files and the archive on small made-up corpora."""
 
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from promolens.llm import tokens
 from promolens.llm.archive import read_catalog, read_records, write_archive
 from promolens.llm.decontamination import find_benchmark_text, without_benchmark_documents, without_benchmark_spans
 from promolens.llm.grammar import Grammar, compress
@@ -149,3 +152,24 @@ def test_regular_long_words_get_their_own_ids(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     assert {r.doc_id: r.ids for r in read_tokens(spark, path).collect()} == {
         k: tokenizer.encode(t, add_special_tokens=False).ids + [2] for k, t in enumerate(texts)}
+
+
+def made_up_words(count, seed):
+    rng = random.Random(seed)
+    return ["".join(rng.choice("abdeklmnorstuÄÉßéñ") for _ in range(9)) + rng.choice(["", ".", ",", "'s", "7"])
+            for _ in range(count)]
+
+
+def test_words_that_come_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 1000)
+    common = made_up_words(100, 0)
+    texts = [" ".join(common * 10 + made_up_words(150, k + 1)) for k in range(20)] + [" ".join(made_up_words(3000, 99))]
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read(), words_apart=True)
+    encoded = []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text, start, end: encoded.append(len(start)) or encode(text, start, end))
+    for text in [*texts, *texts[:3]]:
+        ids = np.concatenate([ids for ids, _ in encoder.slices(pa.array([text]))])
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(encoded[:20]) == 100 + 20 * 150
