@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from promolens.llm.run_index import RunIndex
-from promolens.llm.storage import saved, table
+from promolens.llm.storage import marked, saved, table
 from promolens.llm.words import mix, utf8
 
 LENGTH = 200
@@ -116,7 +116,8 @@ def _cut(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                          for a, found in zip(offsets.tolist(), places.to_pylist())], pa.list_(pa.binary()))
     by_text = (wanted.groupBy(F.col("doc_id").alias("of"), F.col("twin").alias("like"))
                .agg(F.collect_list(F.struct("anchor", "same", "start", "size")).alias("places")))
-    found = docs.join(by_text, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("twin") == F.col("like")))
+    few = docs.where(marked(wanted, "doc_id", "twin"))   # the other texts need not move
+    found = few.join(by_text, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("twin") == F.col("like")))
     # Rows that agree in id and text give the same bytes, so one of them is enough.
     pairs = found.select(F.explode(F.arrays_zip("places", cut("text", "places").alias("passage"))).alias("found"))
     return pairs.select("found.places.anchor", "found.places.same", "found.passage")
@@ -226,12 +227,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
     twin = F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64(text)
     docs = docs.select("doc_id", text.alias("text"), twin.alias("twin"))
-    spans = repeated_spans(docs, length, crowd).toDF("of", "like", "spans")
-    found = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("twin") == F.col("like")), "left")
+    spans = saved(repeated_spans(docs, length, crowd), "spans")
+    # Only texts that may lose something move to their spans.
+    docs = docs.withColumn("touched", marked(spans, "doc_id", "twin"))
+    spans = spans.toDF("of", "like", "spans")
+    found = docs.where("touched").join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("twin") == F.col("like")), "left")
     # Called nondeterministic so that Spark evaluates it once for the three fields.
     without = arrow_udf(_without, "struct<kept: binary, n_removed: bigint, n_spans: bigint>").asNondeterministic()
-    return found.withColumn("rest", without("text", "spans")).select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "rest.n_removed", "rest.n_spans", "rest.kept")
+    size, none = F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long")
+    return (found.withColumn("rest", without("text", "spans"))
+            .select("doc_id", size, "rest.n_removed", "rest.n_spans", "rest.kept")
+            .union(docs.where("not touched").select("doc_id", size, none, none, F.encode("text", "UTF-8"))))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from promolens.llm.conversation_repair import Search, cheapest_edits, marked_tur
 from promolens.llm.eigenvalues import PLACES, characteristic_polynomial, largest_roots
 from promolens.llm.repeated_text import remove_repeats
 from promolens.llm.run_index import RunIndex
+from promolens.llm.storage import marked
 from promolens.llm.whitening import whiten
 
 
@@ -141,3 +142,12 @@ def test_whitening_without_variance_or_rows(spark):
     schema = "vec_id bigint, embedding array<float>"
     assert whiten(spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0])], schema)).count() == 0
     assert whiten(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_marks_tell_wanted_rows_from_most_others(spark):
+    rows = spark.createDataFrame([(k if k else None, k % 3) for k in range(3000)], "doc_id bigint, twin bigint")
+    wanted = rows.where("doc_id is null or doc_id % 100 = 7")
+    found = rows.where(marked(wanted, "doc_id", "twin"))
+    assert wanted.exceptAll(found).count() == 0
+    assert found.count() < 40
+    assert rows.where(marked(rows.limit(0), "doc_id", "twin")).count() == 0
