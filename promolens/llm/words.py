@@ -21,8 +21,8 @@ PUNCTUATION = bytes(b for b in range(0x80)
 #: Words above this length are hashed by blake2b: sums of powers agree for some pairs of
 #: long regular words.
 LONG_WORD = 32
-#: Bytes hashed in one go; a longer text is hashed alone.
-SLICE_BYTES = 1 << 21
+#: Bytes hashed in one go, which takes about 40 times as much memory; a longer text is hashed alone.
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ from promolens.llm.decontamination import find_benchmark_text, without_benchmark
 from promolens.llm.grammar import Grammar, compress
 from promolens.llm.mixing import mix_sources, source_targets, take_mix
 from promolens.llm.tokens import default_tokenizer, read_token_range, read_tokens, write_tokens
+from promolens.llm.words import WHITESPACE, Splitter
 from promolens.session import run_dir
 from tests.llm.corpus import documents, frame
 
@@ -173,3 +175,14 @@ def test_words_that_come_again_are_encoded_once(monkeypatch):
         ids = np.concatenate([ids for ids, _ in encoder.slices(pa.array([text]))])
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert sum(encoded[:20]) == 100 + 20 * 150
+
+
+def test_cutting_words_takes_little_memory():
+    texts = pa.array([" ".join(made_up_words(200, k)) for k in range(20)] * 200)
+    splitter = Splitter(WHITESPACE)
+    tracemalloc.start()
+    count = sum(len(words.hash) for words in splitter.slices(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 200 * 20 * 200
+    assert peak < 32 << 20
